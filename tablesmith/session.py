@@ -39,3 +39,14 @@ def state_root(spark: SparkSession) -> str:
 def fresh_path(spark: SparkSession, label: str) -> str:
     """A new, unused path under the shared state folder."""
     return os.path.join(state_root(spark), f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df: DataFrame, label: str, fmt: str = "parquet") -> DataFrame:
+    """Write ``df`` as a table under the shared state folder and read it back.
+
+    Downstream work then starts from the stored table (short lineage, and it
+    survives executor loss) instead of recomputing the plan."""
+    spark = df.sparkSession
+    path = fresh_path(spark, label)
+    df.write.mode("errorifexists").format(fmt).save(path)
+    return spark.read.format(fmt).load(path)
