@@ -20,12 +20,13 @@ class SpecSet:
     """The stored spec files with their resolved keys, column checks and
     issues, computed once and shared by the reports built on them."""
 
-    def __init__(self, files: DataFrame, duplicate_order: list | None = None, store: bool = True):
+    def __init__(self, files: DataFrame, duplicate_order: list | None = None, store: bool = True,
+                 single_file: bool = False):
         self.files = files
         resolved = S.resolve_spec_defaults(files)
         # The strict parse runs once: later stages read the stored result.
         self.resolved = materialize(resolved, "resolved-specs") if store else resolved
-        self.columns = V.spec_column_validation(self.resolved, files)
+        self.columns = V.spec_column_validation(self.resolved, files, single_file)
         self.issues = V.spec_issues(files, self.resolved, self.columns, duplicate_order)
         self.pickup = S.spec_file_pickup(files)
 
