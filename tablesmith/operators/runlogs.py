@@ -32,12 +32,12 @@ def entries_only(parsed: DataFrame) -> DataFrame:
     return parsed.filter(F.col("logged_at").isNotNull())
 
 
-def is_saved(msg: Column = F.col("message")) -> Column:
+def is_saved(msg: Column | None = None) -> Column:
     return message_body(msg).startswith(SAVED_PREFIX)
 
 
-def is_failed(msg: Column = F.col("message")) -> Column:
-    return msg.startswith(FAILED_PREFIX)
+def is_failed(msg: Column | None = None) -> Column:
+    return (F.col("message") if msg is None else msg).startswith(FAILED_PREFIX)
 
 
 # --- outcomes ---------------------------------------------------------------

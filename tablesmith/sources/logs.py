@@ -64,7 +64,8 @@ def parse_log_lines(raw: DataFrame) -> DataFrame:
     return parse_entries(dedup_lines(raw))
 
 
-def message_body(message: Column = F.col("message")) -> Column:
+def message_body(message: Column | None = None) -> Column:
     """The message without a leading ``[name] `` prefix."""
+    message = F.col("message") if message is None else message
     return F.when(message.rlike(NAME_PREFIX_PATTERN),
                   F.regexp_extract(message, NAME_PREFIX_PATTERN, 2)).otherwise(message)
