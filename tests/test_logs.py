@@ -107,3 +107,21 @@ def test_late_lines_match_brute_force(spark):
         if later and a - min(later) > 3600:
             want[n] = a - min(later)
     assert got == want
+
+
+def test_percentiles_match_exact_ranks(spark):
+    import math
+    import random
+
+    random.seed(1)
+    rows = [(g, round(random.random() * 10, 2)) for g, n in [("a", 1), ("b", 2), ("c", 7), ("d", 100), ("e", 3000)]
+            for _ in range(n)]
+    df = spark.createDataFrame(rows, "file_format string, seconds double").withColumn("seconds", F.col("seconds").cast("decimal(12,2)"))
+    res = {r["file_format"]: r for r in R.duration_percentiles(df).collect()}
+    for g, r in res.items():
+        vals = sorted(float(v) for gg, v in rows if gg == g)
+        n = len(vals)
+        assert r["n"] == n
+        for q, c in [(0.5, "p50"), (0.9, "p90"), (0.99, "p99")]:
+            ranks = [i + 1 for i, v in enumerate(vals) if abs(v - r[c]) < 1e-9]
+            assert any(abs(k - math.ceil(q * n)) <= (0 if n <= 100 else 0.01 * n) for k in ranks)
