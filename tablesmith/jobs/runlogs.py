@@ -167,7 +167,7 @@ def run_history_upsert(spark: SparkSession, base_dir: str, batches: int = 2) ->
     return history_view(cur)
 
 
-# --- reference SQL (DuckDB) for the simpler reports ---------------------------
+# --- the same results as SQL (DuckDB dialect), used by tests ----------------
 
 PARSED_SQL = r"""
 WITH d AS (

@@ -122,7 +122,7 @@ def requested_rows_by_team(spark, base_dir):
         F.max("num_rows").alias("max_rows"))
 
 
-# --- reference SQL (DuckDB) ----------------------------------------------------
+# --- the same results as SQL (DuckDB dialect), used by tests ----------------
 
 SPEC_FILE_PICKUP_SQL = r"""
 SELECT file_id,
