@@ -30,25 +30,32 @@ def compare_row_multisets(a: DataFrame, b: DataFrame, key: str) -> DataFrame:
 def profile_columns(df: DataFrame) -> DataFrame:
     """One row per column: rows, nulls, distinct non-null values and the
     smallest and largest non-null value (compared in the column's own type,
-    reported as text). All columns are profiled in one aggregation."""
+    reported as text).
+
+    Counts and bounds come from one aggregation over the wide rows; distinct
+    counts from the long form (column, value as text; text is one-to-one
+    with the value for every generated type), aggregated twice, so no row is
+    replicated per column and a hot value never sits in one task."""
     aggs = [F.count("*").alias("__rows")]
     for i, c in enumerate(df.columns):
         col = F.col(f"`{c}`")
-        aggs += [
-            F.count(col).alias(f"__n{i}"),
-            F.count_distinct(col).alias(f"__d{i}"),
-            F.min(col).cast("string").alias(f"__lo{i}"),
-            F.max(col).cast("string").alias(f"__hi{i}"),
-        ]
+        aggs += [F.count(col).alias(f"__n{i}"), F.min(col).cast("string").alias(f"__lo{i}"),
+                 F.max(col).cast("string").alias(f"__hi{i}")]
     wide = df.agg(*aggs)
     rows = [F.struct(F.lit(c).alias("column_name"),
                      F.col("__rows").alias("rows"),
                      (F.col("__rows") - F.col(f"__n{i}")).alias("nulls"),
-                     F.col(f"__d{i}").alias("distinct"),
                      F.col(f"__lo{i}").alias("min_text"),
                      F.col(f"__hi{i}").alias("max_text"))
             for i, c in enumerate(df.columns)]
-    return wide.select(F.inline(F.array(*rows)))
+    bounds = wide.select(F.inline(F.array(*rows)))
+    long = df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").cast("string").alias("v"))
+                                         for c in df.columns])).alias("x")).select("x.column_name", "x.v")
+    distinct = (long.filter(F.col("v").isNotNull()).groupBy("column_name", "v").agg(F.lit(1).alias("__one"))
+                .groupBy("column_name").agg(F.count("*").alias("distinct")))
+    out = bounds.join(distinct, "column_name", "left")
+    return out.select("column_name", "rows", "nulls", F.coalesce("distinct", F.lit(0)).cast("bigint").alias("distinct"),
+                      "min_text", "max_text")
 
 
 def reference_orphans(child: DataFrame, column: str, parent: DataFrame, parent_key: str) -> DataFrame:

@@ -6,9 +6,11 @@ and one projection of hash-driven expressions fills the columns. There is no
 shuffle: each partition produces its own rows independently, and a retried
 task reproduces exactly the same rows.
 
-Word kinds are resolved with equi-joins against the word bank. The bank has a
-fixed, bounded size; it is broadcast only after its row count has been
-checked, otherwise the join falls back to a shuffle join.
+Word kinds look words up in the word bank. A bank whose row count is within
+``WORDBANK_INLINE_ROWS`` (checked first) is shipped to the executors inside
+the plan as one literal array per list, so a lookup is an array access in
+generated code; a larger bank is joined instead (broadcast when its size
+allows, a shuffle join beyond that).
 """
 
 from __future__ import annotations
@@ -25,9 +27,15 @@ from tablesmith.functions.kinds import plan_column
 # large enough to keep scheduling overhead negligible.
 ROWS_PER_PARTITION = 2_000_000
 
+# Largest word bank (rows) shipped inside the plan as literal arrays.
+WORDBANK_INLINE_ROWS = 20_000
+
 # Largest word bank (rows) that is broadcast to the executors.
 WORDBANK_BROADCAST_ROWS = 1_000_000
 
+# Separator of the inlined word lists (a control character no word holds).
+WORD_SEPARATOR = "\u0001"
+
 # Seed used when the caller gives none.
 DEFAULT_SEED = 42
 
@@ -43,6 +51,7 @@ class WordBank:
     words: DataFrame
     counts: dict
     broadcastable: bool
+    arrays: dict | None = None
 
     @classmethod
     def from_table(cls, wordbank: DataFrame) -> "WordBank":
@@ -50,7 +59,27 @@ class WordBank:
         # One small row per list: the sizes are scalars, not data.
         counts = {r["list_name"]: int(r["n"]) for r in wordbank.groupBy("list_name").agg(F.count("*").alias("n")).collect()}
         total = sum(counts.values())
-        return cls(words, counts, total <= WORDBANK_BROADCAST_ROWS)
+        arrays = None
+        if total <= WORDBANK_INLINE_ROWS:
+            # Size checked above: the lists are a bounded lookup table.
+            arrays = {}
+            for r in words.collect():
+                arrays.setdefault(r["list_name"], {})[int(r["position"])] = r["word"]
+            arrays = {k: [v.get(i) for i in range(1, max(v) + 1)] for k, v in arrays.items() if v}
+        return cls(words, counts, total <= WORDBANK_BROADCAST_ROWS, arrays)
+
+    def lookup(self, list_name: str, position: Column) -> Column | None:
+        """The word at ``position`` as an in-plan array access, or None when
+        the bank is too large to inline."""
+        if self.arrays is None:
+            return None
+        values = self.arrays.get(list_name) or []
+        if not values or any(v is None or WORD_SEPARATOR in v for v in values):
+            return None
+        # One string literal split once: constant folding turns it into a
+        # single array literal in the plan.
+        arr = F.split(F.lit(WORD_SEPARATOR.join(values)), WORD_SEPARATOR)
+        return F.try_element_at(arr, position.cast("int"))
 
     def list_frame(self, list_name: str, slot: str) -> DataFrame:
         df = self.words.filter(F.col("list_name") == list_name).select(
@@ -75,7 +104,11 @@ def generate_columns(df: DataFrame, key: str, table: str, columns: list, seed=DE
         for w in p.words:
             if wordbank is None:
                 raise ValueError(f"column {p.name!r} needs a word bank")
-            out = out.join(wordbank.list_frame(w.list_name, w.slot), on=w.slot, how="left")
+            inline = wordbank.lookup(w.list_name, F.col(w.slot))
+            if inline is not None:
+                out = out.withColumn(w.slot + "_word", inline)
+            else:
+                out = out.join(wordbank.list_frame(w.list_name, w.slot), on=w.slot, how="left")
     return out.select(*[F.col(c) for c in keep], *[p.value.alias(p.name) for p in plans])
 
 
