@@ -3,9 +3,10 @@ groups and ancestors.
 
 Each algorithm is an iterative DataFrame computation (joins and aggregations
 per round) that runs until nothing changes; the number of rounds is the
-depth of the longest reference chain, not the number of tables. Every few
-rounds the state is checkpointed to the shared checkpoint folder, so the
-lineage stays short and a lost executor only repeats the last rounds.
+depth of the longest reference chain, not the number of tables. After every
+round the state is written as a table under the shared checkpoint folder
+and read back, so each round plans from plain scans, the lineage stays short
+and a lost executor only repeats the current round.
 """
 
 from __future__ import annotations
@@ -13,17 +14,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablesmith.session import state_root
+from tablesmith.session import materialize
 
 NODE = ["dictionary", "table_key"]
-CHECKPOINT_EVERY = 4
+CHECKPOINT_EVERY = 1
 MAX_ROUNDS = 10_000
 
 
 def _cut(df: DataFrame, i: int) -> DataFrame:
     if i % CHECKPOINT_EVERY == CHECKPOINT_EVERY - 1:
-        state_root(df.sparkSession)
-        return df.checkpoint(eager=True)
+        return materialize(df, "graph-round")
     return df
 
 
@@ -58,7 +58,7 @@ def generation_order(specs: DataFrame) -> DataFrame:
         if new.isEmpty():
             break
         levels = _cut(levels.unionByName(new), i)
-        pending = pending.join(new.select(*NODE), NODE, "left_anti")
+        pending = _cut(pending.join(new.select(*NODE), NODE, "left_anti"), i)
     return base.join(levels, NODE, "left").select(*NODE, F.col("parents").cast("int"), F.col("level").cast("int"))
 
 
@@ -110,6 +110,6 @@ def table_groups(specs: DataFrame) -> DataFrame:
         upd = _cut(upd, i)
         if upd.filter(F.col("new") < F.col("group_id")).isEmpty():
             break
-        labels = upd.select(*NODE, F.col("new").alias("group_id"))
+        labels = _cut(upd.select(*NODE, F.col("new").alias("group_id")), i)
     sizes = labels.groupBy("dictionary", "group_id").agg(F.count("*").cast("int").alias("group_size"))
     return labels.join(sizes, ["dictionary", "group_id"]).select(*NODE, "group_id", "group_size")
