@@ -20,9 +20,16 @@ from pyspark.sql import functions as F
 DRAW_RANGE = 1 << 52
 
 
-def draw_text(seed, table: str, column: str, key: Column, *tags) -> Column:
-    """The text hashed for one draw: ``seed|table|column|key[|tag...]``."""
-    parts = [F.lit(str(seed)), F.lit(table), F.lit(column), key.cast("string")]
+def _text(v) -> Column:
+    return v if isinstance(v, Column) else F.lit(str(v))
+
+
+def draw_text(seed, table, column, key: Column, *tags) -> Column:
+    """The text hashed for one draw: ``seed|table|column|key[|tag...]``.
+
+    ``table`` and ``column`` are names, or columns holding them when one job
+    draws values for many tables at once."""
+    parts = [_text(seed), _text(table), _text(column), key.cast("string")]
     parts += [t if isinstance(t, Column) else F.lit(str(t)) for t in tags]
     return F.concat_ws("|", *parts)
 

@@ -8,7 +8,7 @@ built-in function calls.
 
 The kinds that pick words (``person_name``, ``email``, ``words``) compute a
 1-based word position here; :mod:`tablesmith.operators.generate` resolves
-positions to words with an equi-join against the word bank.
+positions to words from the word bank.
 """
 
 from __future__ import annotations
@@ -94,11 +94,13 @@ def _weighted_thresholds(weights) -> list:
 
 
 def plan_column(col: dict, key: Column, table: str, seed, counts: dict | None = None,
-                parents: dict | None = None) -> KindPlan:
+                parents: dict | None = None, slot_prefix: str = "") -> KindPlan:
     """Build the expression of one declared column.
 
     ``counts`` maps word-list names to their sizes; ``parents`` maps table
-    names to ``(num_rows, start, step)`` of the parent's key sequence.
+    names to ``(num_rows, start, step)`` of the parent's key sequence, or to
+    ``(num_rows, key_column)`` when the parent's key is of another kind: a
+    reference then takes the parent's key value at the drawn parent row.
     """
     name, kind = col["name"], col["kind"]
     text = draw_text(seed, table, name, key)
@@ -106,7 +108,7 @@ def plan_column(col: dict, key: Column, table: str, seed, counts: dict | None =
     words: list = []
 
     def word_slot(tag_text: Column, list_name: str) -> str:
-        slot = f"__w_{name}_{len(words)}"
+        slot = f"__w_{slot_prefix}{name}_{len(words)}"
         n = (counts or {}).get(list_name, 0)
         positions[slot] = (F.lit(1) + hash_draw(tag_text) % F.lit(n)) if n else F.lit(None).cast("bigint")
         words.append(WordDraw(slot, list_name))
@@ -186,6 +188,14 @@ def plan_column(col: dict, key: Column, table: str, seed, counts: dict | None =
         parent = (parents or {}).get(col["table"])
         if parent is None or not parent[0]:
             value = F.lit(None).cast("bigint")
+        elif len(parent) == 2:
+            # The parent's own key expression evaluated at the drawn parent row.
+            n, key_col = parent
+            row = hash_draw(text) % F.lit(n)
+            inner = plan_column(key_col, row, col["table"], seed, counts, None, slot_prefix=f"{slot_prefix}{name}__")
+            positions.update(inner.positions)
+            words.extend(inner.words)
+            value = inner.value
         else:
             n, start, step = parent
             value = F.lit(start).cast("bigint") + (hash_draw(text) % F.lit(n)) * F.lit(step).cast("bigint")

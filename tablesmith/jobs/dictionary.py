@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tablesmith.operators import dictionary as D
 from tablesmith.operators import graph as G
 from tablesmith.operators.checks import reference_orphans
-from tablesmith.operators.generate import DEFAULT_SEED, WordBank, generate_table, key_sequence
+from tablesmith.operators.generate import DEFAULT_SEED, WordBank, generate_table, key_sequence, parent_key
 from tablesmith.plans.run_all import run_tables
 from tablesmith.session import fresh_path, materialize, read_table
 from tablesmith.sinks.stores import AppendOnlyTable, VersionedTable
@@ -112,6 +112,11 @@ def spec_columns_from_dictionary(columns: list) -> list:
     return out
 
 
+def key_column_name(columns: list) -> str | None:
+    """Name of a dictionary table's key column (the first one marked as key)."""
+    return next((c["column_name"] for c in columns if c.get("is_key")), None)
+
+
 def dictionary_plan(specs: DataFrame, num_rows: int = DEFAULT_DICTIONARY_ROWS) -> DataFrame:
     """Status of each dictionary table: it succeeds when it and every table
     it depends on (through any chain of references) are valid."""
@@ -136,15 +141,17 @@ def _table_jobs(plan_rows: list, num_rows: int, output_root: str) -> list:
     ok = [r for r in plan_rows if r["status"] == "succeeded"]
     ok.sort(key=lambda r: (r["level"] is None, r["level"] if r["level"] is not None else 0, r["dictionary"], r["table_key"]))
     specs = {(r["dictionary"], r["table_key"]): spec_columns_from_dictionary(r["full_columns"]) for r in plan_rows}
+    keys = {(r["dictionary"], r["table_key"]): key_column_name(r["full_columns"]) for r in plan_rows}
     jobs = []
     for r in ok:
         cols = specs[(r["dictionary"], r["table_key"])]
-        parents = {c["table"]: key_sequence(specs.get((r["dictionary"], c["table"]), []), num_rows)
+        parents = {c["table"]: parent_key(specs.get((r["dictionary"], c["table"]), []), num_rows,
+                                          keys.get((r["dictionary"], c["table"])))
                    for c in cols if c["kind"] == "reference"}
         jobs.append({"spec_path": f"{r['dictionary']}/{r['table_key']}", "table": r["table_key"], "columns": cols,
                      "num_rows": num_rows, "file_format": "parquet", "line_ending": "unix", "parents": parents,
                      "output_path": f"{output_root}/{r['dictionary']}/{r['table_key']}",
-                     "dictionary": r["dictionary"], "table_key": r["table_key"]})
+                     "dictionary": r["dictionary"], "table_key": r["table_key"], "level": r["level"]})
     return jobs
 
 
@@ -154,10 +161,16 @@ def generate_from_dictionary(spark: SparkSession, base_dir: str, num_rows: int =
     rows = plan.select("dictionary", "table_key", "full_columns", "level", "status").collect()
     root = output_root or fresh_path(spark, "dictionary-tables")
     wb = WordBank.from_table(read_table(spark, base_dir, "wordbank"))
-    # Jobs are sorted by reference level and run one at a time, so every
-    # parent table is written before its children.
+    # Tables are written level by level (tables on reference cycles last), so
+    # every parent is written before its children; a level's tables are
+    # written concurrently.
     jobs = _table_jobs([r.asDict(recursive=True) for r in rows], num_rows, root)
-    outcomes = run_tables(spark, jobs, wb, seed, concurrency=1)
+    outcomes = None
+    for level in sorted({j["level"] for j in jobs}, key=lambda v: (v is None, v or 0)):
+        batch = run_tables(spark, [j for j in jobs if j["level"] == level], wb, seed)
+        outcomes = batch if outcomes is None else outcomes.unionByName(batch)
+    if outcomes is None:
+        outcomes = run_tables(spark, [], wb, seed)
     failed_writes = outcomes.filter(F.col("write_error").isNotNull()).select(
         F.split("spec_path", "/", 2)[0].alias("dictionary"), F.split("spec_path", "/", 2)[1].alias("table_key"),
         "write_error")
@@ -171,29 +184,73 @@ def generate_from_dictionary(spark: SparkSession, base_dir: str, num_rows: int =
 def reference_integrity_check(spark: SparkSession, base_dir: str, num_rows: int = DEFAULT_DICTIONARY_ROWS,
                               seed=DEFAULT_SEED) -> DataFrame:
     """Orphan and null counts of every reference column of the generated
-    dictionary tables whose parent also succeeded."""
+    dictionary tables whose parent also succeeded.
+
+    All reference columns are checked in one job: the child values of every
+    (table, column) are drawn side by side (table and column names are data
+    here, not constants), the parents' key values likewise, and one join on
+    (dictionary, parent, value) finds the values no parent row holds."""
+    from tablesmith.functions.draws import draw_text, hash_draw, uniform_draw
+
     plan = dictionary_plan(_specs(spark, base_dir), num_rows)
-    rows = [r.asDict(recursive=True) for r in plan.select("dictionary", "table_key", "full_columns", "level", "status").collect()]
-    specs = {(r["dictionary"], r["table_key"]): spec_columns_from_dictionary(r["full_columns"]) for r in rows}
-    ok = {(r["dictionary"], r["table_key"]) for r in rows if r["status"] == "succeeded"}
-    wb = WordBank.from_table(read_table(spark, base_dir, "wordbank"))
-    results = None
-    for (d, t) in sorted(ok):
-        cols = specs[(d, t)]
-        for c in cols:
-            if c["kind"] != "reference" or (d, c["table"]) not in ok:
-                continue
-            pcols = specs[(d, c["table"])]
-            parents = {c["table"]: key_sequence(pcols, num_rows)}
-            child = generate_table(spark, [c], num_rows, t, seed, wb, parents)
-            key = next((p for p in pcols if p["kind"] == "sequence"), None)
-            parent = generate_table(spark, [key] if key else [], num_rows, c["table"], seed, wb)
-            if key is None:
-                parent = parent.select(F.lit(None).cast("bigint").alias("__none"))
-            r = reference_orphans(child, c["name"], parent, key["name"] if key else "__none").select(
-                F.lit(d).alias("dictionary"), F.lit(t).alias("table_name"), F.lit(c["name"]).alias("column_name"),
-                "orphans", "nulls")
-            results = r if results is None else results.unionByName(r)
-    if results is None:
-        return spark.createDataFrame([], "dictionary string, table_name string, column_name string, orphans bigint, nulls bigint")
-    return results
+    ok = plan.filter(F.col("status") == "succeeded")
+    cols = ok.select("dictionary", "table_key", F.posexplode("full_columns").alias("__pos", "c"))
+    # The parent's key sequence: its first sequence column (start 1, step 1), else row numbers.
+    refs = (cols.filter(F.col("c.kind") == "reference")
+            .select("dictionary", F.col("table_key").alias("table_name"), F.col("c.column_name").alias("column_name"),
+                    F.col("c.ref_table").alias("parent"), F.col("c.null_fraction").alias("null_fraction"))
+            .join(ok.select("dictionary", F.col("table_key").alias("parent")), ["dictionary", "parent"], "left_semi"))
+    n = F.lit(num_rows)
+    start, step = KIND_DEFAULTS["sequence"]["start"], KIND_DEFAULTS["sequence"]["step"]
+    k = F.col("__k")
+    values = refs.withColumn("__k", F.explode(F.sequence(F.lit(0), F.lit(num_rows - 1)))) if num_rows > 0 else refs.withColumn("__k", F.lit(None).cast("bigint"))
+    text = draw_text(seed, F.col("table_name"), F.col("column_name"), k)
+    is_null = (F.col("null_fraction") > 0) & (uniform_draw(draw_text(seed, F.col("table_name"), F.col("column_name"), k, "null"))
+                                              < F.col("null_fraction"))
+    v = F.when(is_null, F.lit(None).cast("bigint")).otherwise(F.lit(start) + (hash_draw(text) % n) * F.lit(step))
+    child = values.filter(F.col("__k").isNotNull()).select("dictionary", "table_name", "column_name", "parent", v.alias("__v"))
+    has_seq = (cols.filter(F.col("c.kind") == "sequence").select("dictionary", F.col("table_key").alias("parent")).distinct())
+    parents = refs.select("dictionary", "parent").distinct().join(has_seq, ["dictionary", "parent"], "left_semi")
+    keys = (parents.withColumn("__i", F.explode(F.sequence(F.lit(0), F.lit(max(num_rows - 1, 0)))))
+            .filter(F.lit(num_rows > 0))
+            .select("dictionary", "parent", (F.lit(start) + F.col("__i") * F.lit(step)).cast("bigint").alias("__v"),
+                    F.lit(True).alias("__hit")))
+    seq_keys = (ok.select("dictionary", F.col("table_key").alias("parent"),
+                          F.filter("full_columns", lambda c: c["is_key"]).alias("__k"))
+                .filter(F.coalesce(F.element_at(F.col("__k"), 1)["kind"] == "sequence", F.lit(True)))
+                .select("dictionary", "parent"))
+    child = child.join(seq_keys, ["dictionary", "parent"], "left_semi")
+    j = child.join(keys, ["dictionary", "parent", "__v"], "left")
+    out = j.groupBy("dictionary", "table_name", "column_name").agg(
+        F.count_if(F.col("__v").isNotNull() & F.col("__hit").isNull()).alias("orphans"),
+        F.count_if(F.col("__v").isNull()).alias("nulls"))
+    seq_refs = refs.join(seq_keys, ["dictionary", "parent"], "left_semi")
+    result = seq_refs.select("dictionary", "table_name", "column_name").distinct().join(
+        out, ["dictionary", "table_name", "column_name"], "left").select(
+        "dictionary", "table_name", "column_name", F.coalesce("orphans", F.lit(0)).cast("bigint").alias("orphans"),
+        F.coalesce("nulls", F.lit(0)).cast("bigint").alias("nulls"))
+    # References to tables keyed by another kind (uuid, text, ...): the few
+    # such columns are generated table by table from the parent's key column.
+    other = refs.join(seq_keys, ["dictionary", "parent"], "left_anti").collect()
+    if other:
+        rows = {(r["dictionary"], r["table_key"]): r.asDict(recursive=True)["full_columns"] for r in
+                ok.select("dictionary", "table_key", "full_columns").collect()}
+        wb = WordBank.from_table(read_table(spark, base_dir, "wordbank"))
+        for r in other:
+            pcols_raw = rows[(r["dictionary"], r["parent"])]
+            pcols = spec_columns_from_dictionary(pcols_raw)
+            kname = key_column_name(pcols_raw)
+            ccols = [c for c in spec_columns_from_dictionary(rows[(r["dictionary"], r["table_name"])])
+                     if c["name"] == r["column_name"]]
+            pk = parent_key(pcols, num_rows, kname)
+            child_df = generate_table(spark, ccols, num_rows, r["table_name"], seed, wb, {r["parent"]: pk})
+            key_col = pk[1] if len(pk) == 2 else None
+            if key_col is None:
+                parent_df = spark.range(0, num_rows).select((F.col("id") + 1).alias("__key"))
+            else:
+                parent_df = generate_table(spark, [key_col], num_rows, r["parent"], seed, wb).withColumnRenamed(key_col["name"], "__key")
+            one = reference_orphans(child_df, r["column_name"], parent_df, "__key").select(
+                F.lit(r["dictionary"]).alias("dictionary"), F.lit(r["table_name"]).alias("table_name"),
+                F.lit(r["column_name"]).alias("column_name"), "orphans", "nulls")
+            result = result.unionByName(one)
+    return result

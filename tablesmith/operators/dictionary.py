@@ -163,7 +163,8 @@ def dictionary_specs(latest: DataFrame, issues: DataFrame) -> DataFrame:
         F.struct(F.col("column_name"), column_kind(F.col("family")).alias("kind"),
                  table_key(F.col("references_table")).alias("ref_table"),
                  F.when(F.coalesce(F.col("required"), F.lit(False)), F.lit(0.0)).otherwise(F.lit(0.1)).alias("null_fraction"),
-                 F.col("allowed_values"), F.col("family")).alias("spec"))
+                 F.col("allowed_values"), F.col("family"),
+                 F.coalesce(F.col("is_key"), F.lit(False)).alias("is_key")).alias("spec"))
     g = x.groupBy("dictionary", "table_key").agg(F.array_sort(F.collect_list(col)).alias("__cols"))
     bad = issues.select("dictionary", "table_key").distinct().withColumn("__bad", F.lit(True))
     g = g.join(bad, ["dictionary", "table_key"], "left")

@@ -127,6 +127,16 @@ def generate_table(spark: SparkSession, columns: list, num_rows: int, table: str
     return out
 
 
+def parent_key(columns: list, num_rows: int, key_name: str | None = None) -> tuple:
+    """What a reference to this table draws from: its key column ``key_name``
+    when given and not a sequence, else its key sequence."""
+    if key_name is not None:
+        for c in columns:
+            if isinstance(c, dict) and c.get("name") == key_name and c.get("kind") not in ("sequence", "reference"):
+                return (num_rows, c)
+    return key_sequence(columns, num_rows)
+
+
 def key_sequence(columns: list, num_rows: int) -> tuple:
     """``(num_rows, start, step)`` of a table's first sequence column, used by
     reference columns of child tables; row numbers from 1 when it has none."""
