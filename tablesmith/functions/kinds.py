@@ -23,7 +23,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablesmith.functions.draws import DRAW_RANGE, draw_text, hash_draw, uniform_draw
+from tablesmith.functions.draws import DRAW_RANGE
 
 # The thirteen column kinds a spec may declare.
 KNOWN_KINDS = (
@@ -59,6 +59,7 @@ class KindPlan:
     value: Column
     positions: dict  # slot -> Column computing the 1-based word position
     words: list  # list[WordDraw]
+    sql: str = ""
 
 
 def _num(x) -> Decimal:
@@ -72,12 +73,30 @@ def decimal_type_for(col: dict) -> T.DecimalType:
     return T.DecimalType(min(38, max(digits + scale, 10)), scale)
 
 
-def _null_wrap(value: Column, col: dict, seed, table: str, key: Column) -> Column:
+def _str(v) -> str:
+    """A SQL string literal for any text (hex-encoded, so no quoting issues)."""
+    return f"decode(unhex('{str(v).encode('utf-8').hex()}'), 'UTF-8')" if str(v) else "''"
+
+
+def _text_sql(seed, table: str, column: str, key_sql: str, *tags) -> str:
+    parts = [_str(seed), _str(table), _str(column), f"CAST({key_sql} AS STRING)"] + [_str(t) for t in tags]
+    return f"concat_ws('|', {', '.join(parts)})"
+
+
+def _h_sql(text_sql: str) -> str:
+    return f"CAST(conv(substring(md5({text_sql}), 1, 13), 16, 10) AS BIGINT)"
+
+
+def _u_sql(text_sql: str) -> str:
+    return f"(CAST({_h_sql(text_sql)} AS DOUBLE) / {float(DRAW_RANGE)!r}D)"
+
+
+def _null_wrap(value: str, col: dict, seed, table: str, key_sql: str) -> str:
     frac = col.get("null_fraction")
     if frac is None or float(frac) <= 0:
         return value
-    u = uniform_draw(draw_text(seed, table, col["name"], key, "null"))
-    return F.when(u < F.lit(float(frac)), F.lit(None)).otherwise(value)
+    u = _u_sql(_text_sql(seed, table, col["name"], key_sql, "null"))
+    return f"CASE WHEN {u} < {float(frac)!r}D THEN NULL ELSE {value} END"
 
 
 def _weighted_thresholds(weights) -> list:
@@ -93,113 +112,118 @@ def _weighted_thresholds(weights) -> list:
     return out
 
 
-def plan_column(col: dict, key: Column, table: str, seed, counts: dict | None = None,
-                parents: dict | None = None, slot_prefix: str = "") -> KindPlan:
+def plan_column(col: dict, key: str, table: str, seed, counts: dict | None = None,
+                parents: dict | None = None, slot_prefix: str = "", word_lists: dict | None = None) -> KindPlan:
     """Build the expression of one declared column.
 
+    ``key`` is the SQL of the row key (a column reference such as
+    ```o_orderkey```). Each column becomes one SQL expression handed to Spark
+    in a single call, so planning many tables stays cheap on the driver.
     ``counts`` maps word-list names to their sizes; ``parents`` maps table
     names to ``(num_rows, start, step)`` of the parent's key sequence, or to
     ``(num_rows, key_column)`` when the parent's key is of another kind: a
     reference then takes the parent's key value at the drawn parent row.
+    ``word_lists`` maps list names to the SQL of an array literal of their
+    words; lists not given are resolved by the caller through helper columns.
     """
     name, kind = col["name"], col["kind"]
-    text = draw_text(seed, table, name, key)
+    text = _text_sql(seed, table, name, key)
+    h = _h_sql(text)
     positions: dict = {}
     words: list = []
 
-    def word_slot(tag_text: Column, list_name: str) -> str:
-        slot = f"__w_{slot_prefix}{name}_{len(words)}"
+    def word_slot(tag_text: str, list_name: str) -> str:
         n = (counts or {}).get(list_name, 0)
-        positions[slot] = (F.lit(1) + hash_draw(tag_text) % F.lit(n)) if n else F.lit(None).cast("bigint")
+        if word_lists and list_name in word_lists:
+            if not n:
+                return "CAST(NULL AS STRING)"
+            return f"try_element_at({word_lists[list_name]}, CAST(1 + {_h_sql(tag_text)} % {n} AS INT))"
+        slot = f"__w_{slot_prefix}{name}_{len(words)}"
+        positions[slot] = F.expr(f"1 + {_h_sql(tag_text)} % {n}") if n else F.lit(None).cast("bigint")
         words.append(WordDraw(slot, list_name))
-        return slot
+        return f"`{slot}_word`"
 
     if kind == "sequence":
         start = int(col.get("start", 1) if col.get("start") is not None else 1)
         step = int(col.get("step", 1) if col.get("step") is not None else 1)
-        value = F.lit(start).cast("bigint") + key.cast("bigint") * F.lit(step).cast("bigint")
+        value = f"(CAST({start} AS BIGINT) + CAST({key} AS BIGINT) * CAST({step} AS BIGINT))"
     elif kind == "integer":
         lo, hi = math.ceil(_num(col["min"])), math.floor(_num(col["max"]))
-        value = F.lit(lo).cast("bigint") + hash_draw(text) % F.lit(hi - lo + 1).cast("bigint")
+        value = f"(CAST({lo} AS BIGINT) + {h} % CAST({hi - lo + 1} AS BIGINT))"
     elif kind == "decimal":
         dtype = decimal_type_for(col)
         scale = dtype.scale
         unit = Decimal(1).scaleb(-scale)
         lo, hi = _num(col["min"]), _num(col["max"])
         n_units = int((hi - lo) / unit) + 1
-        units = (hash_draw(text) % F.lit(n_units)).cast(T.DecimalType(20, 0))
-        value = (F.lit(lo) + units * F.lit(unit)).cast(dtype)
+        value = (f"CAST(CAST('{lo}' AS DECIMAL(38, {scale})) + CAST({h} % {n_units} AS DECIMAL(20, 0)) "
+                 f"* CAST('{unit}' AS DECIMAL({scale + 1}, {scale})) AS DECIMAL({dtype.precision}, {scale}))")
     elif kind == "boolean":
         p = float(col.get("p", 0.5) if col.get("p") is not None else 0.5)
-        value = uniform_draw(text) < F.lit(p)
+        value = f"({_u_sql(text)} < {p!r}D)"
     elif kind == "choice":
         values = [str(v) for v in col["values"]]
         weights = col.get("weights")
         if weights:
-            h = hash_draw(text)
             thresholds = _weighted_thresholds(weights)
-            expr = F.lit(values[-1])
-            for v, t in reversed(list(zip(values[:-1], thresholds[:-1]))):
-                expr = F.when(h < F.lit(t), F.lit(v)).otherwise(expr)
-            value = expr
+            whens = " ".join(f"WHEN {h} < {t} THEN {_str(v)}" for v, t in zip(values[:-1], thresholds[:-1]))
+            value = f"(CASE {whens} ELSE {_str(values[-1])} END)" if whens else _str(values[-1])
         else:
-            arr = F.array(*[F.lit(v) for v in values])
-            value = F.element_at(arr, (hash_draw(text) % F.lit(len(values)) + F.lit(1)).cast("int"))
+            arr = ", ".join(_str(v) for v in values)
+            value = f"element_at(array({arr}), CAST({h} % {len(values)} + 1 AS INT))"
     elif kind == "date":
         lo = dt.date.fromisoformat(str(col["min"]))
         hi = dt.date.fromisoformat(str(col["max"]))
         days = (hi - lo).days + 1
-        value = F.date_add(F.lit(lo), (hash_draw(text) % F.lit(days)).cast("int"))
+        value = f"date_add(DATE'{lo.isoformat()}', CAST({h} % {days} AS INT))"
     elif kind == "timestamp":
         lo = dt.datetime.fromisoformat(str(col["min"]))
         hi = dt.datetime.fromisoformat(str(col["max"]))
         span = int((hi - lo).total_seconds()) + 1
-        base = F.to_timestamp_ntz(F.lit(lo.strftime("%Y-%m-%d %H:%M:%S")))
-        value = F.timestamp_add("SECOND", hash_draw(text) % F.lit(span), base)
+        value = f"timestampadd(SECOND, {h} % {span}, TIMESTAMP_NTZ'{lo.strftime('%Y-%m-%d %H:%M:%S')}')"
     elif kind == "pattern":
         pieces = []
         for j, ch in enumerate(str(col["format"])):
             if ch == "#":
-                d = hash_draw(draw_text(seed, table, name, key, j))
-                pieces.append((d % F.lit(10)).cast("string"))
+                pieces.append(f"CAST({_h_sql(_text_sql(seed, table, name, key, j))} % 10 AS STRING)")
             elif ch == "?":
-                d = hash_draw(draw_text(seed, table, name, key, j))
-                pieces.append(F.substring(F.lit(PATTERN_LETTERS), (d % F.lit(26) + F.lit(1)).cast("int"), 1))
+                d = _h_sql(_text_sql(seed, table, name, key, j))
+                pieces.append(f"substring('{PATTERN_LETTERS}', CAST({d} % 26 + 1 AS INT), 1)")
             else:
-                pieces.append(F.lit(ch))
-        value = F.concat(*pieces) if pieces else F.lit("")
+                pieces.append(_str(ch))
+        value = f"concat({', '.join(pieces)})" if pieces else "''"
     elif kind == "uuid":
-        m = F.md5(text)
-        value = F.concat_ws("-", F.substring(m, 1, 8), F.substring(m, 9, 4), F.substring(m, 13, 4),
-                            F.substring(m, 17, 4), F.substring(m, 21, 12))
+        m = f"md5({text})"
+        value = (f"concat_ws('-', substring({m}, 1, 8), substring({m}, 9, 4), substring({m}, 13, 4), "
+                 f"substring({m}, 17, 4), substring({m}, 21, 12))")
     elif kind in ("person_name", "email"):
-        first = word_slot(text, FIRST_NAMES)
-        last = word_slot(draw_text(seed, table, name, key, "last"), LAST_NAMES)
-        fw, lw = F.col(first + "_word"), F.col(last + "_word")
+        fw = word_slot(text, FIRST_NAMES)
+        lw = word_slot(_text_sql(seed, table, name, key, "last"), LAST_NAMES)
         if kind == "person_name":
-            value = F.concat(fw, F.lit(" "), lw)
+            value = f"concat({fw}, ' ', {lw})"
         else:
-            value = F.concat(F.lower(fw), F.lit("."), F.lower(lw), F.lit("@example.com"))
+            value = f"concat(lower({fw}), '.', lower({lw}), '@example.com')"
     elif kind == "words":
         count = int(col.get("count", 1) if col.get("count") is not None else 1)
-        slots = [word_slot(draw_text(seed, table, name, key, i), WORDS) for i in range(1, count + 1)]
-        value = F.concat_ws(" ", *[F.col(s + "_word") for s in slots])
+        slots = [word_slot(_text_sql(seed, table, name, key, i), WORDS) for i in range(1, count + 1)]
+        value = f"concat_ws(' ', {', '.join(slots)})"
     elif kind == "reference":
         parent = (parents or {}).get(col["table"])
         if parent is None or not parent[0]:
-            value = F.lit(None).cast("bigint")
+            value = "CAST(NULL AS BIGINT)"
         elif len(parent) == 2:
             # The parent's own key expression evaluated at the drawn parent row.
             n, key_col = parent
-            row = hash_draw(text) % F.lit(n)
-            inner = plan_column(key_col, row, col["table"], seed, counts, None, slot_prefix=f"{slot_prefix}{name}__")
+            inner = plan_column(key_col, f"({h} % {n})", col["table"], seed, counts, None,
+                                slot_prefix=f"{slot_prefix}{name}__", word_lists=word_lists)
             positions.update(inner.positions)
             words.extend(inner.words)
-            value = inner.value
+            value = inner.sql
         else:
             n, start, step = parent
-            value = F.lit(start).cast("bigint") + (hash_draw(text) % F.lit(n)) * F.lit(step).cast("bigint")
+            value = f"(CAST({start} AS BIGINT) + ({h} % {n}) * CAST({step} AS BIGINT))"
     else:
         raise ValueError(f"unknown column kind: {kind!r}")
 
-    return KindPlan(name, _null_wrap(value, col, seed, table, key), positions, words)
+    sql = _null_wrap(value, col, seed, table, key)
+    return KindPlan(name, F.expr(sql), positions, words, sql)

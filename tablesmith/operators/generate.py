@@ -68,6 +68,18 @@ class WordBank:
             arrays = {k: [v.get(i) for i in range(1, max(v) + 1)] for k, v in arrays.items() if v}
         return cls(words, counts, total <= WORDBANK_BROADCAST_ROWS, arrays)
 
+    def list_sql(self) -> dict | None:
+        """SQL array literals of the inlined lists (split once by constant
+        folding), or None when the bank is too large to inline."""
+        if self.arrays is None:
+            return None
+        out = {}
+        for name, values in self.arrays.items():
+            if values and not any(v is None or WORD_SEPARATOR in v for v in values):
+                hexed = WORD_SEPARATOR.join(values).encode("utf-8").hex()
+                out[name] = f"split(decode(unhex('{hexed}'), 'UTF-8'), char(1))"
+        return out
+
     def lookup(self, list_name: str, position: Column) -> Column | None:
         """The word at ``position`` as an in-plan array access, or None when
         the bank is too large to inline."""
@@ -95,9 +107,10 @@ def generate_columns(df: DataFrame, key: str, table: str, columns: list, seed=DE
     ``keep`` lists input columns to carry through (default: the key).
     """
     keep = [key] if keep is None else keep
-    k = F.col(key)
+    k = f"`{key}`"
     counts = wordbank.counts if wordbank else {}
-    plans = [plan_column(c, k, table, seed, counts, parents) for c in columns]
+    lists = wordbank.list_sql() if wordbank else None
+    plans = [plan_column(c, k, table, seed, counts, parents, word_lists=lists) for c in columns]
     slots = [(s, e) for p in plans for s, e in p.positions.items()]
     out = df.select(*[F.col(c) for c in df.columns], *[e.alias(s) for s, e in slots]) if slots else df
     for p in plans:
