@@ -44,7 +44,7 @@ def predict_kinds(targets: DataFrame, id_cols: list, counts: DataFrame, priors:
     t = t.select(*id_cols, "token", F.explode(kinds).alias("kind"))
     scored = (t.join(counts, ["token", "kind"], "left").join(model, "kind", "left")
               .withColumn("__lp", F.log((F.coalesce("c", F.lit(0)) + 1) / (F.coalesce("tk", F.lit(0)) + F.lit(vocab + 1)))))
-    per = scored.groupBy(*id_cols, "kind").agg((F.sum("__lp") + F.first(F.coalesce("prior", F.log(F.lit(1.0 / (total + 13)))))).alias("score"))
+    per = scored.groupBy(*id_cols, "kind").agg((F.sum("__lp") + F.first(F.coalesce("prior", F.log(F.lit(1.0 / (total + len(KNOWN_KINDS))))))).alias("score"))
     best = per.groupBy(*id_cols).agg(F.max(F.struct("score", "kind")).alias("b"))
     fallback = priors.orderBy(F.desc("n"), "kind").first()
     out = targets.select(*id_cols).join(best, id_cols, "left")
