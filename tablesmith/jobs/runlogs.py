@@ -20,9 +20,16 @@ def _parsed(spark: SparkSession, base_dir: str) -> DataFrame:
     return _parse(_raw(spark, base_dir))
 
 
+def _parsed_stored(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Parsed lines stored once, for reports that read the parse several
+    times (sessions read it for starts, file ends and line assignment): the
+    stored table is scanned instead of parsing the raw lines again."""
+    return materialize(_parsed(spark, base_dir), "parsed-lines")
+
+
 def parse_log_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Parsed run-log lines, written as a table."""
-    return materialize(_parsed(spark, base_dir), "parsed-log-lines")
+    return _parsed_stored(spark, base_dir)
 
 
 def ingest_log_lines(spark: SparkSession, raw: DataFrame, store_root: str, batches: int = 2) -> DataFrame:
@@ -69,7 +76,7 @@ def failure_reasons(spark, base_dir):
 
 
 def http_status_daily(spark, base_dir):
-    p = _parsed(spark, base_dir)
+    p = _parsed_stored(spark, base_dir)
     return R.http_status_daily(R.request_durations(p), R.run_outcomes(p))
 
 
@@ -78,19 +85,19 @@ def all_failed_sessions(spark, base_dir):
 
 
 def interrupted_sessions(spark, base_dir):
-    return R.interrupted_sessions(_parsed(spark, base_dir))
+    return R.interrupted_sessions(_parsed_stored(spark, base_dir))
 
 
 def session_wall_time(spark, base_dir):
-    return R.session_wall_time(_parsed(spark, base_dir))
+    return R.session_wall_time(_parsed_stored(spark, base_dir))
 
 
 def peak_concurrency(spark, base_dir):
-    return R.peak_concurrency(_parsed(spark, base_dir))
+    return R.peak_concurrency(_parsed_stored(spark, base_dir))
 
 
 def run_summary(spark, base_dir):
-    p = _parsed(spark, base_dir)
+    p = _parsed_stored(spark, base_dir)
     return R.run_summary(p, R.run_outcomes(p))
 
 
@@ -103,7 +110,7 @@ def run_directory_final_state(spark, base_dir):
 
 
 def reused_run_ids(spark, base_dir):
-    p = _parsed(spark, base_dir)
+    p = _parsed_stored(spark, base_dir)
     return R.reused_run_ids(p, R.run_directory_final_state(p))
 
 
