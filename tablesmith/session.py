@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,27 +14,22 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(base_dir, f"{name}.parquet"))
 
 
-_local_root = None
-
-
 def state_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    It is the cluster's ``spark.checkpoint.dir``. When the session has none
-    (a local test session), a fresh folder under the system temporary
-    directory is created and registered, so every executor sees the same
-    path in local mode.
+    It is the context's checkpoint folder, whether it came from
+    ``spark.checkpoint.dir`` or was set later. A local session without one
+    gets a fresh temporary folder; on a cluster that would be visible to one
+    machine only, so a missing setting is an error there.
     """
-    global _local_root
-    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if root:
         return root
-    if _local_root is None:
-        import tempfile
-
-        _local_root = tempfile.mkdtemp(prefix="tablesmith-state-")
-        spark.sparkContext.setCheckpointDir(_local_root)
-    return _local_root
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="tablesmith-state-"))
+    return sc.getCheckpointDir()
 
 
 def fresh_path(spark: SparkSession, label: str) -> str:
