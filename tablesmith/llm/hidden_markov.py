@@ -168,12 +168,14 @@ def training_pieces(sizes: bytes, flags: bytes, tokens: bytes, classes: np.ndarr
     return out
 
 
-def train_states(chunks: DataFrame, states: int = 8, rounds: int = 2) -> States:
+def train_states(chunks: DataFrame, pieces: int, states: int = 8, rounds: int = 2) -> States:
     """Baum-Welch over every training text, ``rounds`` times.
 
-    The first guess comes from ``FIRST_PIECES`` pieces drawn evenly from all
-    training texts; it only decides where the full rounds start.
+    The first guess comes from about ``FIRST_PIECES`` pieces drawn evenly from
+    all training texts, of which there are at most ``pieces``; it only decides
+    where the full rounds start.
     """
+    share = FIRST_PIECES / max(pieces, 1)
     data = chunks.select("sizes", "flags", "tokens", "classes")
 
     def pieces_of(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
@@ -183,16 +185,14 @@ def train_states(chunks: DataFrame, states: int = 8, rounds: int = 2) -> States:
     def drawn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for pieces in pieces_of(batch):
-                keys = np.random.default_rng(zlib.crc32(pieces.tobytes())).random(len(pieces))
-                best = np.argsort(keys)[:FIRST_PIECES]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys[best]), pa.array([p.tobytes() for p in pieces[best]], pa.binary())], ["key", "piece"])
+                chosen = np.random.default_rng(zlib.crc32(pieces.tobytes())).random(len(pieces)) < share
+                yield pa.RecordBatch.from_arrays([pa.array([p.tobytes() for p in pieces[chosen]], pa.binary())], ["piece"])
 
-    first = data.mapInArrow(drawn, "key double, piece binary").orderBy("key").limit(FIRST_PIECES).collect()
+    first = sorted(r.piece for r in data.mapInArrow(drawn, "piece binary").collect())
     model = States.guess(states)
     if not first:
         return model
-    sample = np.array([np.frombuffer(r.piece, np.int32) for r in first])
+    sample = np.array([np.frombuffer(piece, np.int32) for piece in first])
     for _ in range(FIRST_ROUNDS):
         model = States.of_sums(model.expected(sample))
     width = CLASSES + states + 1
@@ -234,7 +234,9 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     for c, n, v in totals:
         in_class[:, c] = n, v
     n_all, v_all = (int(x) for x in in_class.sum(axis=1))
-    model = train_states(chunks, states, rounds)
+    # Every training text has one end token.
+    pieces = n_all // PIECE + int(in_class[0, CLASSES - 1])
+    model = train_states(chunks, pieces, states, rounds)
     id_type = chunks.schema["ids"].dataType.elementType.simpleString()
     names = ["id", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
 
