@@ -1,10 +1,11 @@
 """Personal data in texts: strict formats, and spans that resemble them.
 
 Strict patterns with checks (email, ip, card, phone) always count. Wide
-generators propose further spans, overlapping ones too. Boosted trees learn,
-from spans that the strict patterns confirm and spans too short to identify
-anyone, which formats and contexts look like personal data, and a threshold
-set for precision selects what else is redacted. All of it runs as Spark
+generators propose further spans, overlapping ones too. Boosted trees learn
+which formats and contexts look like personal data: from spans that a strict
+pattern or the name of a secret confirms on one side, and on the other from spans that fail its check
+or are too short to identify anyone. A threshold set for precision selects
+what else is redacted. All of it runs as Spark
 expressions; the trees see counts per combination of small integer features.
 """
 
@@ -37,7 +38,9 @@ KINDS = [*STRICT, *WIDE]
 HINTS = {"email": "@", "phone": "+"}
 SPAN = "array<struct<kind:string,start:bigint,end:bigint,hit:string,before:string>>"
 #: Most values of each feature, in the order in which they are packed.
-FEATURES = {"digits": 20, "letters": 4, "groups": 6, "dots": 5, "plus": 2, "hex": 2, "assigned": 2}
+FEATURES = {"digits": 20, "letters": 4, "groups": 6, "dots": 5, "plus": 2, "hex": 2, "assigned": 3, "check": 3}
+#: What a text says before a secret that it assigns.
+SECRET_NAME = r"(?i)(?:token|key|secret|password)\"? ?[=:] ?[\"']?$"
 #: Fewer digits than this identify nobody.
 TELLING_DIGITS = 7
 
@@ -52,7 +55,7 @@ def spans(kind: str, pattern: str) -> Column:
         begin = a["at"] + F.length(x["g"])
         end = begin + F.length(x["h"])
         span = F.struct(F.lit(kind).alias("kind"), begin.alias("start"), end.alias("end"), x["h"].alias("hit"),
-                        F.right(x["g"], F.lit(4)).alias("before"))
+                        F.right(x["g"], F.lit(16)).alias("before"))
         return F.struct(end.alias("at"), F.concat(a["found"], F.array(span)).alias("found"))
 
     # The last gap has no match after it.
@@ -65,33 +68,48 @@ def _digits(hit: Column) -> Column:
     return F.regexp_replace(hit, "[^0-9]+", "")
 
 
+def _small_parts(hit: Column) -> Column:
+    """Whether all numbers between dots are at most 255."""
+    return F.forall(F.split(hit, r"\."), lambda p: ~F.regexp_replace(p, "^0+", "").rlike("^[0-9]{4,}$")
+                    & (F.right(p, F.lit(3)).try_cast("int") <= 255))
+
+
+def _luhn(digits: Column) -> Column:
+    """Whether the last digit is the right check digit of the others."""
+    doubled = F.transform(F.split(F.reverse(digits), ""), lambda d, i: F.when(
+        i % 2 == 1, F.get(F.lit([0, 2, 4, 6, 8, 1, 3, 5, 7, 9]), d.try_cast("int"))).otherwise(d.try_cast("int")))
+    return F.aggregate(doubled, F.lit(0), lambda a, d: a + F.coalesce(d, F.lit(0))) % 10 == 0
+
+
 def _valid(kind: str, s: Column) -> Column:
     digits = _digits(s["hit"])
     n = F.length(digits)
     if kind == "ip":
-        return F.forall(F.split(s["hit"], r"\."), lambda p: ~F.regexp_replace(p, "^0+", "").rlike("^[0-9]{4,}$")
-                        & (F.right(p, F.lit(3)).cast("int") <= 255))
+        return _small_parts(s["hit"])
     if kind == "phone":
         return n.between(9, 15)
     if kind == "card":
-        doubled = F.transform(F.split(F.reverse(digits), ""), lambda d, i: F.when(
-            i % 2 == 1, F.get(F.lit([0, 2, 4, 6, 8, 1, 3, 5, 7, 9]), d.try_cast("int"))).otherwise(d.try_cast("int")))
-        total = F.aggregate(doubled, F.lit(0), lambda a, d: a + F.coalesce(d, F.lit(0)))
-        return n.between(12, 19) & (total % 10 == 0)
+        return n.between(12, 19) & _luhn(digits)
     return F.lit(True)
 
 
 def _features(s: Column) -> dict[str, Column]:
     """Format and context of a span, as small integers; the last value of each stands for all above."""
     hit = s["hit"]
+    digits = _digits(hit)
+    card = hit.rlike("^[0-9 -]+$") & F.length(digits).between(12, 19)
+    address = hit.rlike(r"^[0-9]+(\.[0-9]+){3}$")
     n = {
-        "digits": F.length(_digits(hit)),
+        "digits": F.length(digits),
         "letters": F.ceil(F.length(F.regexp_replace(hit, "[^A-Za-z]+", "")) / 8),
         "groups": F.regexp_count(hit, F.lit("[0-9]+")),
         "dots": F.length(F.regexp_replace(hit, r"[^.]+", "")),
         "plus": F.length(F.regexp_replace(hit, r"[^+]+", "")),
         "hex": hit.rlike("^[0-9a-fA-F]+$").cast("int"),
-        "assigned": s["before"].rlike("[=:] ?[\"']?$").cast("int"),
+        "assigned": F.when(s["before"].rlike(SECRET_NAME), 2).when(s["before"].rlike("[=:] ?[\"']?$"), 1).otherwise(0),
+        # No check applies, it holds, or it fails.
+        "check": F.when(card, F.when(_luhn(digits), 1).otherwise(2)).when(
+            address, F.when(_small_parts(hit), 1).otherwise(2)).otherwise(0),
     }
     return {k: F.least(v.cast("int"), F.lit(FEATURES[k] - 1)) for k, v in n.items()}
 
@@ -107,7 +125,8 @@ def _code(s: Column) -> Column:
 def accepted_codes(candidates: DataFrame, precision: float = 0.99) -> list[int]:
     """Feature combinations that boosted trees take for personal data.
 
-    ``candidates`` has ``code`` and ``confirmed`` (overlaps a strict span).
+    ``candidates`` has ``code``, ``confirmed`` (overlaps a strict span, or is named a secret) and
+    ``refuted`` (overlaps only spans that fail the check of their kind).
     The list is bounded by the product of ``FEATURES``. Without examples of
     both classes nothing is accepted.
     """
@@ -115,13 +134,13 @@ def accepted_codes(candidates: DataFrame, precision: float = 0.99) -> list[int]:
     for k in reversed(FEATURES):
         columns.append((rest % FEATURES[k]).cast("double").alias(k))
         rest = F.floor(rest / FEATURES[k])
-    counts = candidates.groupBy("code").agg(F.count_if("confirmed").alias("yes"), F.count("*").alias("n"))
+    counts = candidates.groupBy("code").agg(F.count_if("confirmed").alias("yes"), F.count_if("refuted").alias("no"), F.count("*").alias("n"))
     table = materialize(VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(
-        counts.select("code", "yes", "n", *columns)), "span-features")
-    # Telling spans that no strict pattern confirms are left open, not taken as negative.
+        counts.select("code", "yes", "no", "n", *columns)), "span-features")
+    # Telling spans in a format that no strict pattern knows are left open, not taken as negative.
     yes = table.filter("yes > 0").select("features", F.lit(1.0).alias("label"), F.col("yes").cast("double").alias("weight"))
-    no = table.filter((F.col("yes") == 0) & (F.col("digits") < TELLING_DIGITS)).select(
-        "features", F.lit(0.0).alias("label"), F.col("n").cast("double").alias("weight"))
+    against = F.when(F.col("digits") < TELLING_DIGITS, F.col("n") - F.col("yes")).otherwise(F.col("no"))
+    no = table.filter(against > 0).select("features", F.lit(0.0).alias("label"), against.cast("double").alias("weight"))
     if yes.isEmpty() or no.isEmpty():
         return []
     examples = yes.union(no).withColumn("weight", F.sqrt("weight"))
@@ -153,13 +172,14 @@ def find_personal_data(docs: DataFrame, text_col: str = "text", keep: list[str]
     df = docs.select(F.struct(*[F.col(c) for c in keep]).alias("row"), F.coalesce(F.col(text_col), F.lit("")).alias("t"))
     df = df.select("row", *[spans(k, p).alias(k) for k, p in {**STRICT, **WIDE}.items()])
     strict = F.concat(*[F.filter(k, partial(_valid, k)) for k in STRICT])
-    df = df.select("row", strict.alias("base"), F.concat(*WIDE).alias("wide"))
+    df = df.select("row", strict.alias("base"), F.concat(*STRICT).alias("formats"), F.concat(*WIDE).alias("wide"))
     df = df.select("row.*", F.struct("base", F.transform("wide", lambda s: F.struct(
         s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"), _code(s).alias("code"),
-        _overlaps(s, "base").alias("confirmed"))).alias("wide")).alias("personal"))
+        _overlaps(s, "base").alias("covered"), ((s["kind"] == "secret") & s["before"].rlike(SECRET_NAME)).alias("named"), (_overlaps(s, "formats") & ~_overlaps(s, "base")).alias("refuted"))).alias("wide")).alias("personal"))
     found = materialize(df, "personal-spans")
-    codes = accepted_codes(found.select(F.explode("personal.wide").alias("s")).select("s.code", "s.confirmed"))
-    chosen = F.filter("personal.wide", lambda s: ~s["confirmed"] & s["code"].isin(codes) if codes else F.lit(False))
+    codes = accepted_codes(found.select(F.explode("personal.wide").alias("s")).select(
+        "s.code", (F.col("s.covered") | F.col("s.named")).alias("confirmed"), (F.col("s.refuted") & ~F.col("s.named")).alias("refuted")))
+    chosen = F.filter("personal.wide", lambda s: ~s["covered"] & s["code"].isin(codes) if codes else F.lit(False))
 
     return found.select(*keep, F.struct(in_order(F.col("personal.base")).alias("base"),
                                         in_order(chosen).alias("more")).alias("personal"))

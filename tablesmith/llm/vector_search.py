@@ -25,7 +25,7 @@ BLOCK_ROWS = 4096
 #: Rings are few enough to be sent to every task; above this many, blocks grow.
 MOST_BLOCKS = 65_536
 QUERIES_AT_ONCE = 4096
-VECTOR = "id bigint, v array<double>, query boolean"
+VECTOR = "row bigint, id bigint, v array<double>, query boolean"
 
 
 def _matrix(column: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
@@ -53,7 +53,8 @@ def nearest_pivots(v: np.ndarray, rest: np.ndarray, pivots: np.ndarray) -> tuple
 def top_k(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """The ``k`` rows with the largest inner product for each row where
     ``is_query`` holds, itself left out, ties to the smaller id: ``query_id``,
-    ``rank`` from 1, ``id_col`` and ``score``.
+    ``rank`` from 1, ``id_col`` and ``score``. Repeated rows and ids are rows
+    of their own, as queries and as matches.
 
     Vectors that are null, or hold a null or non-finite component, take no
     part, nor do null ids. All vectors must have one length. Scores are exact
@@ -62,26 +63,27 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec_
     """
     v = F.col(vector_col).cast("array<double>")
     usable = v.isNotNull() & F.col(id_col).isNotNull() & F.forall(v, lambda x: x.isNotNull() & (F.abs(x) < float("inf")) & ~F.isnan(x))
-    rows = vectors.filter(usable).select(F.col(id_col).cast("bigint").alias("id"), v.alias("v"), is_query.alias("query"))
+    rows = vectors.filter(usable).select(
+        F.monotonically_increasing_id().alias("row"), F.col(id_col).cast("bigint").alias("id"), v.alias("v"), is_query.alias("query"))
     rows = materialize(rows, "vectors")
     norm = F.aggregate("v", F.lit(0.0), lambda a, x: a + x * x)
     n, longest, width = rows.agg(F.count("*"), F.max(norm), F.max(F.size("v"))).first()
     out_type = f"query_id bigint, rank int, {id_col} bigint, score double"
     if not n:
         return vectors.sparkSession.createDataFrame([], out_type)
-    picked = rows.orderBy(F.xxhash64("id"), "id").limit(PIVOTS).select("v").collect()
+    picked = rows.orderBy(F.xxhash64("row"), "row").limit(PIVOTS).select("v").collect()
     pivots = np.array([r.v for r in picked])
     pivots = np.column_stack([pivots, np.sqrt(np.maximum(longest - (pivots**2).sum(axis=1), 0))])
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            m = _matrix(batch.column(1), width)
+            m = _matrix(batch.column(2), width)
             far, near = nearest_pivots(m, np.sqrt(np.maximum(longest - (m**2).sum(axis=1), 0)), pivots)
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(near.astype(np.int32)), pa.array(far.min(axis=1))], ["id", "v", "query", "pivot", "far"])
+                [*batch.columns, pa.array(near.astype(np.int32)), pa.array(far.min(axis=1))], ["row", "id", "v", "query", "pivot", "far"])
 
     blocks = min(-(-n // BLOCK_ROWS), MOST_BLOCKS)
-    index = rows.mapInArrow(keyed, f"{VECTOR}, pivot int, far double").repartitionByRange(blocks, "pivot", "far", "id")
+    index = rows.mapInArrow(keyed, f"{VECTOR}, pivot int, far double").repartitionByRange(blocks, "pivot", "far", "row")
     index = materialize(index.withColumn("block", F.spark_partition_id()), "vector-index")
     # At most MOST_BLOCKS rings and one more for each pivot.
     rings = np.array(index.groupBy("block", "pivot").agg(F.min("far"), F.max("far")).collect(), float).reshape(-1, 4)
@@ -90,11 +92,12 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec_
     def search(queries: pa.Table, data: pa.Table) -> pa.Table:
         """The best rows of one block for the queries that visit it."""
         q, m = _matrix(queries["v"], width), _matrix(data["v"], width)
-        asked, ids, floor = queries["id"].to_numpy(), data["id"].to_numpy(), queries["floor"].to_numpy()
+        asked, floor = queries["row"].to_numpy(), queries["floor"].to_numpy()
+        rows_, ids = data["row"].to_numpy(), data["id"].to_numpy()
         found = []
         for at in range(0, len(q), 1024):
             scores = q[at:at + 1024] @ m.T
-            scores[asked[at:at + 1024, None] == ids] = -np.inf
+            scores[asked[at:at + 1024, None] == rows_] = -np.inf
             r, c = np.nonzero(_top(scores, ids, k) & (scores >= floor[at:at + 1024, None]) & (scores > -np.inf))
             s = scores[r, c]
             order = np.lexsort((ids[c], -s, r))
@@ -103,21 +106,21 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec_
             best = np.arange(len(r)) - np.repeat(start, np.diff(start, append=len(r))) < k
             found.append((asked[at:at + 1024][r[best]], ids[c[best]], s[best]))
         parts = [np.concatenate(x) for x in zip(*found, strict=True)] if found else [np.zeros(0)] * 3
-        return pa.table({"query_id": pa.array(parts[0].astype(np.int64)), "id": pa.array(parts[1].astype(np.int64)), "score": pa.array(parts[2].astype(float))})
+        return pa.table({"row": pa.array(parts[0].astype(np.int64)), "id": pa.array(parts[1].astype(np.int64)), "score": pa.array(parts[2].astype(float))})
 
     def visit(queries: DataFrame) -> DataFrame:
-        """``queries``: block, id, v, floor. They come in slices, so that no task gets all queries of a block."""
+        """``queries``: row, v, block, floor. They come in slices, so that no task gets all queries of a block."""
         slices = -(-n_queries // QUERIES_AT_ONCE)
-        cut = queries.withColumn("slice", F.pmod(F.xxhash64("id"), F.lit(slices)).cast("int"))
-        data = index.select("block", "id", "v", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))).alias("slice"))
+        cut = queries.withColumn("slice", F.pmod(F.xxhash64("row"), F.lit(slices)).cast("int"))
+        data = index.select("block", "row", "id", "v", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))).alias("slice"))
         return cut.groupBy("block", "slice").cogroup(data.groupBy("block", "slice")).applyInArrow(
-            search, "query_id bigint, id bigint, score double")
+            search, "row bigint, id bigint, score double")
 
-    queries = index.filter("query").select("id", "v", "block")
+    queries = index.filter("query").select("row", "v", "block")
     n_queries = max(queries.count(), 1)
     first = materialize(visit(queries.withColumn("floor", F.lit(float("-inf")))), "first-ring")
-    kth = first.groupBy("query_id").agg(F.min("score").alias("floor"), F.count("*").alias("n")).filter(F.col("n") >= k)
-    open_ = queries.join(kth.select(F.col("query_id").alias("id"), "floor"), "id", "left").withColumn(
+    kth = first.groupBy("row").agg(F.min("score").alias("floor"), F.count("*").alias("n")).filter(F.col("n") >= k)
+    open_ = queries.join(kth.select("row", "floor"), "row", "left").withColumn(
         "floor", F.coalesce("floor", F.lit(float("-inf"))))
 
     def routed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,9 +138,10 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec_
                 row = pa.array(pairs[:, 0])
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(row), batch.column(1).take(row), pa.array(pairs[:, 1].astype(np.int32)), batch.column(3).take(row)],
-                    ["id", "v", "block", "floor"])
+                    ["row", "v", "block", "floor"])
 
-    more = visit(open_.select("id", "v", "block", "floor").mapInArrow(routed, "id bigint, v array<double>, block int, floor double"))
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
+    more = visit(open_.select("row", "v", "block", "floor").mapInArrow(routed, "row bigint, v array<double>, block int, floor double"))
+    best = Window.partitionBy("row").orderBy(F.desc("score"), "id")
     ranked = first.union(more).withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
-    return ranked.select("query_id", "rank", F.col("id").alias(id_col), "score")
+    asked = index.filter("query").select("row", F.col("id").alias("query_id"))
+    return ranked.join(asked, "row").select("query_id", "rank", F.col("id").alias(id_col), "score")
