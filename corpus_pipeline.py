@@ -21,11 +21,12 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of equal or nearly equal ones.
+    """One document of each group of equal or nearly equal ones; documents without words stay.
 
-    Documents without an id or without words stay."""
-    copies = materialize(near_duplicates.near_duplicates(docs).filter("doc_id != class_id").select("doc_id"), "near-copies")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    Groups are formed over rows, so repeated and missing ids do no harm."""
+    numbered = materialize(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered-documents")
+    copies = near_duplicates.near_duplicates(numbered, id_col="__row").filter("__row != class_id").select("__row")
+    return numbered.join(copies, "__row", "left_anti").select(docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
