@@ -6,10 +6,12 @@ coordinate keeps its earliest dart, so two texts agree there with a
 probability equal to their (weighted) Jaccard similarity. Few darts are
 thrown for a text of any length. Texts that agree on a whole band are
 compared with two leaders of the band, exactly, and the links form groups.
+Bands that still hold several groups get other leaders until no link is new.
 """
 
 from __future__ import annotations
 
+import itertools
 import zlib
 from collections.abc import Iterator
 
@@ -125,6 +127,19 @@ def candidate_pairs(keys: DataFrame) -> DataFrame:
     return pairs.filter("id != lead").select(F.least("id", "lead").alias("a"), F.greatest("id", "lead").alias("b")).distinct()
 
 
+def missed_pairs(keys: DataFrame, groups: DataFrame, attempt: int) -> DataFrame:
+    """Pairs (a, b) of different groups that share a band with one of two newly drawn leaders.
+
+    ``keys`` has ``id`` and ``keys``, ``groups`` has ``id`` and ``group`` of the ids linked so far."""
+    grouped = keys.join(groups, "id", "left").select("id", F.coalesce("group", "id").alias("group"), F.explode("keys").alias("key"))
+    order = F.struct(F.xxhash64("id", "key", F.lit(attempt)).alias("h"), F.col("id"), F.col("group"))
+    leaders = grouped.groupBy("key").agg(
+        F.min(order).alias("first"), F.max(order).alias("last"), F.min("group").alias("low"), F.max("group").alias("high"))
+    pairs = grouped.join(leaders.filter("low != high").select("key", F.array("first", "last").alias("leads")), "key")
+    pairs = pairs.select("id", "group", F.explode("leads").alias("lead")).filter(F.col("group") != F.col("lead.group"))
+    return pairs.select(F.least("id", "lead.id").alias("a"), F.greatest("id", "lead.id").alias("b")).distinct()
+
+
 def similar_pairs(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
     """The ``pairs`` whose texts share at least ``similarity`` of their distinct shingles."""
     kind = docs.schema["id"].dataType.simpleString()
@@ -192,8 +207,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     members = materialize(signed.select("id", "digest").join(copies, "digest", "left").groupBy("id").agg(
         F.min(F.coalesce("rep", "id")).alias("rep")), "text-copies")
     own = signed.join(members.filter("id = rep").select("id"), "id", "left_semi").select("id", "keys")
-    pairs = materialize(candidate_pairs(own), "near-pairs")
-    groups = connected_groups(similar_pairs(pairs, texts, similarity))
+    links = groups = None
+    for attempt in itertools.count():
+        pairs = materialize(candidate_pairs(own) if groups is None else missed_pairs(own, groups, attempt), "near-pairs")
+        found = materialize(similar_pairs(pairs, texts, similarity), "near-links")
+        if groups is not None and found.isEmpty():
+            break
+        links = found if links is None else links.union(found)
+        groups = connected_groups(links)
     out = members.join(groups.withColumnRenamed("id", "rep"), "rep", "left").select("id", F.coalesce("group", "rep").alias("class_id"))
     out = materialize(out, "text-classes")
     sizes = out.groupBy("class_id").agg(F.count("*").alias("class_size"))

@@ -41,6 +41,19 @@ def test_near_duplicates_equal_all_comparisons(spark):
     assert found == {i: (g, sizes[g]) for i, g in groups.items()}
 
 
+def test_links_between_texts_that_lead_no_band(spark):
+    # Variants of one template: many pairs are just below the threshold, some just above.
+    draw = random.Random(9)
+    template, texts = prose(draw, 200).split(), {}
+    for i in range(150):
+        words = list(template)
+        for _ in range(2 + i % 2):
+            words[draw.randrange(200)] = f"own{i}"
+        texts[i] = " ".join(words)
+    df = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert {r.doc_id: r.class_id for r in near_duplicates.near_duplicates(df).collect()} == plain.near_groups(texts)
+
+
 def test_dart_signatures_estimate_weighted_similarity():
     draw = np.random.default_rng(3)
     elements = draw.integers(0, 2**63, 300).astype(np.uint64)
