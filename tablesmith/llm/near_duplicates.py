@@ -25,6 +25,8 @@ from tablesmith.session import materialize
 SHINGLE = 5
 BANDS, ROWS = 30, 5
 TEXTS_AT_ONCE = 500
+#: Leaders of a band that still holds several groups.
+LEADERS = 8
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -127,19 +129,34 @@ def candidate_pairs(keys: DataFrame) -> DataFrame:
     return pairs.filter("id != lead").select(F.least("id", "lead").alias("a"), F.greatest("id", "lead").alias("b")).distinct()
 
 
-def missed_pairs(keys: DataFrame, groups: DataFrame, attempt: int) -> DataFrame:
-    """Pairs (a, b) of different groups that share a band with one of two newly drawn leaders.
+def mixed_bands(bands: DataFrame, groups: DataFrame) -> DataFrame:
+    """``id`` and ``key`` of the bands whose members are not all in one group yet.
 
-    ``keys`` has ``id`` and ``keys``, ``groups`` has ``id`` and ``group`` of the ids linked so far."""
-    grouped = keys.join(groups, "id", "left").select("id", F.coalesce("group", "id").alias("group"), F.explode("keys").alias("key"))
-    order = F.struct(F.xxhash64("id", "key", F.lit(attempt)).alias("h"), F.col("id"), F.col("group"))
-    leaders = grouped.groupBy("key").agg(
-        F.min(order).alias("first"), F.max(order).alias("last"), F.min("group").alias("low"), F.max("group").alias("high"))
-    pairs = grouped.join(leaders.filter("low != high").select("key", F.array("first", "last").alias("leads")), "key")
-    pairs = pairs.select("id", "group", F.explode("leads").alias("lead")).filter(F.col("group") != F.col("lead.group"))
+    ``bands`` has ``id`` and ``key``, ``groups`` has ``id`` and ``group`` of the ids linked so far."""
+    grouped = bands.join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))
+    mixed = grouped.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low != high")
+    return grouped.join(mixed.select("key"), "key", "left_semi").select("id", "key")
+
+
+def missed_pairs(bands: DataFrame, groups: DataFrame, attempt: int) -> DataFrame:
+    """Pairs (a, b) of different groups that share a band with one of its
+    newly drawn leaders, of which there are at most ``LEADERS``."""
+    grouped = bands.join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))
+    leaders = grouped.groupBy("key").agg(F.array_distinct(F.array(*[
+        F.min_by(F.struct("id", "group"), F.xxhash64("id", "key", F.lit(attempt * LEADERS + k))) for k in range(LEADERS)])).alias("leads"))
+    pairs = grouped.join(leaders, "key").select("id", F.explode(F.filter("leads", lambda x: x["group"] != F.col("group"))).alias("lead"))
     return pairs.select(F.least("id", "lead.id").alias("a"), F.greatest("id", "lead.id").alias("b")).distinct()
 
 
+def merged_groups(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups`` after joining those that ``links`` (a, b) connect."""
+    for end in ("a", "b"):
+        links = links.join(groups.select(F.col("id").alias(end), F.col("group").alias(f"{end}_group")), end, "left")
+    moved = materialize(connected_groups(links.select(F.coalesce("a_group", "a").alias("a"), F.coalesce("b_group", "b").alias("b"))), "moved-groups")
+    kept = groups.join(moved.select(F.col("id").alias("group"), F.col("group").alias("new")), "group", "left")
+    return kept.select("id", F.coalesce("new", "group").alias("group")).union(moved.join(groups, "id", "left_anti"))
+
+
 def similar_pairs(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
     """The ``pairs`` whose texts share at least ``similarity`` of their distinct shingles."""
     kind = docs.schema["id"].dataType.simpleString()
@@ -207,14 +224,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     members = materialize(signed.select("id", "digest").join(copies, "digest", "left").groupBy("id").agg(
         F.min(F.coalesce("rep", "id")).alias("rep")), "text-copies")
     own = signed.join(members.filter("id = rep").select("id"), "id", "left_semi").select("id", "keys")
-    links = groups = None
+    pairs = materialize(candidate_pairs(own), "near-pairs")
+    groups = materialize(connected_groups(similar_pairs(pairs, texts, similarity)), "near-groups")
+    mixed = own.select("id", F.explode("keys").alias("key"))
     for attempt in itertools.count():
-        pairs = materialize(candidate_pairs(own) if groups is None else missed_pairs(own, groups, attempt), "near-pairs")
-        found = materialize(similar_pairs(pairs, texts, similarity), "near-links")
-        if groups is not None and found.isEmpty():
+        mixed = materialize(mixed_bands(mixed, groups), "mixed-bands")
+        found = materialize(similar_pairs(materialize(missed_pairs(mixed, groups, attempt), "near-pairs"), texts, similarity), "near-links")
+        if found.isEmpty():
             break
-        links = found if links is None else links.union(found)
-        groups = connected_groups(links)
+        groups = materialize(merged_groups(groups, found), "near-groups")
     out = members.join(groups.withColumnRenamed("id", "rep"), "rep", "left").select("id", F.coalesce("group", "rep").alias("class_id"))
     out = materialize(out, "text-classes")
     sizes = out.groupBy("class_id").agg(F.count("*").alias("class_size"))
