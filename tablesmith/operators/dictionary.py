@@ -66,8 +66,9 @@ def type_mapping(entries: DataFrame) -> DataFrame:
 # --- upsert of revisions ------------------------------------------------------------
 
 def _entry_id(df: DataFrame) -> Column:
-    """Identity of an exact entry row: a digest of all its fields."""
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns])), 256)
+    """Identity of an exact entry row: a digest of all its fields, times in microseconds."""
+    fields = [F.unix_micros(c).alias(c) if t == "timestamp" else F.col(c) for c, t in df.dtypes]
+    return F.sha2(F.to_json(F.struct(*fields)), 256)
 
 
 def _rank_struct() -> Column:

@@ -17,14 +17,6 @@ from pyspark.sql import functions as F
 from tablesmith.session import materialize
 
 NODE = ["dictionary", "table_key"]
-CHECKPOINT_EVERY = 1
-MAX_ROUNDS = 10_000
-
-
-def _cut(df: DataFrame, i: int) -> DataFrame:
-    if i % CHECKPOINT_EVERY == CHECKPOINT_EVERY - 1:
-        return materialize(df, "graph-round")
-    return df
 
 
 def reference_edges(specs: DataFrame) -> DataFrame:
@@ -47,18 +39,18 @@ def generation_order(specs: DataFrame) -> DataFrame:
     levels = base.filter(F.col("parents") == 0).select(*NODE, F.lit(0).alias("level"))
     pending = base.filter((F.col("parents") > 0) & F.col("all_known")).select(*NODE, "parents")
     known_edges = edges.filter("known").select(*NODE, "parent")
-    for i in range(MAX_ROUNDS):
+    while True:
         lv = levels.select("dictionary", F.col("table_key").alias("parent"), F.col("level").alias("plevel"))
         ready = (pending.join(known_edges, NODE).join(lv, ["dictionary", "parent"])
                  .groupBy(*NODE).agg(F.count("*").alias("__done"), F.max("plevel").alias("__max"),
                                      F.first("parents").alias("parents"))
                  .filter(F.col("__done") == F.col("parents"))
                  .select(*NODE, (F.col("__max") + 1).alias("level")))
-        new = _cut(ready.join(levels.select(*NODE), NODE, "left_anti"), i)
+        new = materialize(ready.join(levels.select(*NODE), NODE, "left_anti"), "graph-round")
         if new.isEmpty():
             break
-        levels = _cut(levels.unionByName(new), i)
-        pending = _cut(pending.join(new.select(*NODE), NODE, "left_anti"), i)
+        levels = materialize(levels.unionByName(new), "graph-round")
+        pending = materialize(pending.join(new.select(*NODE), NODE, "left_anti"), "graph-round")
     return base.join(levels, NODE, "left").select(*NODE, F.col("parents").cast("int"), F.col("level").cast("int"))
 
 
@@ -69,14 +61,14 @@ def reference_closure(specs: DataFrame) -> DataFrame:
     closure = e.select(*NODE, F.col("parent").alias("ancestor"), F.lit(1).alias("distance"))
     frontier = closure
     step = e.select("dictionary", F.col("table_key").alias("ancestor"), F.col("parent").alias("next"))
-    for i in range(MAX_ROUNDS):
+    while True:
         nxt = (frontier.join(step, ["dictionary", "ancestor"])
                .select(*NODE, F.col("next").alias("ancestor"), (F.col("distance") + 1).alias("distance"))
                .dropDuplicates([*NODE, "ancestor"]))
-        new = _cut(nxt.join(closure.select(*NODE, "ancestor"), [*NODE, "ancestor"], "left_anti"), i)
+        new = materialize(nxt.join(closure.select(*NODE, "ancestor"), [*NODE, "ancestor"], "left_anti"), "graph-round")
         if new.isEmpty():
             break
-        closure = _cut(closure.unionByName(new), i)
+        closure = materialize(closure.unionByName(new), "graph-round")
         frontier = new
     return closure.select(*NODE, "ancestor", F.col("distance").cast("int"))
 
@@ -101,15 +93,15 @@ def table_groups(specs: DataFrame) -> DataFrame:
     e = reference_edges(specs).filter("known").filter(F.col("parent") != F.col("table_key")).select(*NODE, "parent")
     und = e.unionByName(e.select("dictionary", F.col("parent").alias("table_key"), F.col("table_key").alias("parent"))).distinct()
     labels = specs.select(*NODE, F.col("table_key").alias("group_id"))
-    for i in range(MAX_ROUNDS):
+    while True:
         nb = (und.join(labels.select("dictionary", F.col("table_key").alias("parent"), F.col("group_id").alias("nl")),
                        ["dictionary", "parent"])
               .groupBy(*NODE).agg(F.min("nl").alias("nl")))
         upd = labels.join(nb, NODE, "left").select(*NODE, F.least("group_id", F.coalesce("nl", "group_id")).alias("new"),
                                                    "group_id")
-        upd = _cut(upd, i)
+        upd = materialize(upd, "graph-round")
         if upd.filter(F.col("new") < F.col("group_id")).isEmpty():
             break
-        labels = _cut(upd.select(*NODE, F.col("new").alias("group_id")), i)
+        labels = materialize(upd.select(*NODE, F.col("new").alias("group_id")), "graph-round")
     sizes = labels.groupBy("dictionary", "group_id").agg(F.count("*").cast("int").alias("group_size"))
     return labels.join(sizes, ["dictionary", "group_id"]).select(*NODE, "group_id", "group_size")

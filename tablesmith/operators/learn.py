@@ -73,13 +73,16 @@ def fit_duration_model(train: DataFrame, accuracy: int = 10_000) -> DataFrame:
     return fine.unionByName(fmt).unionByName(glob)
 
 
-def predict_durations(rows: DataFrame, model: DataFrame, min_rows: int = 3) -> DataFrame:
-    fine = model.filter(F.col("bucket").isNotNull() & (F.col("n") >= min_rows)).select(
-        "file_format", "bucket", F.col("m").alias("__mf"))
+def predict_durations(rows: DataFrame, model: DataFrame, prior_rows: float = 3.0) -> DataFrame:
+    """Seconds from the median of format and size bucket, drawn towards the
+    format's median as if that were seen in ``prior_rows`` more rows."""
+    fine = model.filter(F.col("bucket").isNotNull()).select(
+        "file_format", "bucket", F.col("m").alias("__mf"), F.col("n").alias("__n"))
     fmt = model.filter(F.col("bucket").isNull() & F.col("file_format").isNotNull()).select(
         "file_format", F.col("m").alias("__mm"))
     g = model.filter(F.col("file_format").isNull()).first()
     j = (rows.withColumn("bucket", _row_bucket()).join(fine, ["file_format", "bucket"], "left")
          .join(fmt, "file_format", "left"))
-    m = F.coalesce(F.col("__mf"), F.col("__mm"), F.lit(g["m"] if g else 0.0))
+    shrunk = (F.col("__n") * F.col("__mf") + prior_rows * F.col("__mm")) / (F.col("__n") + prior_rows)
+    m = F.coalesce(shrunk, F.col("__mm"), F.lit(g["m"] if g else 0.0))
     return j.withColumn("predicted_seconds", F.exp(m))

@@ -24,8 +24,10 @@ SESSION_KEY = ["host", "log_path", "start_line"]
 SAVED_PREFIX = "Saved to "
 FAILED_PREFIX = "Failed to process schema "
 CALLING_PREFIX = "Calling POST "
-COMPLETED_PATTERN = r"^Completed: ([0-9]+) successful, ([0-9]+) failed$"
-RESPONSE_PATTERN = r"(?s)^POST (.*?) - HTTP ([0-9]+) \((.*)\) - ([0-9]+(?:\.[0-9]+)?)s$"
+COMPLETED_PATTERN = r"^Completed: ([0-9]+) successful, ([0-9]+) failed\z"
+# The start of a response line, which may be cut off later.
+ANSWER_PATTERN = r"(?s)^POST (.*?) - HTTP"
+RESPONSE_PATTERN = r"(?s)^POST (.*?) - HTTP ([0-9]+) \((.*)\) - ([0-9]+(?:\.[0-9]+)?)s\z"
 
 
 def entries_only(parsed: DataFrame) -> DataFrame:
@@ -98,7 +100,7 @@ def url_param(url: Column, name: str) -> Column:
 
 
 def digits_to_long(text: Column) -> Column:
-    return F.when(text.rlike(r"^[0-9]+$"), text.try_cast("bigint"))
+    return F.when(text.rlike(r"^[0-9]+\z"), text.try_cast("bigint"))
 
 
 def url_format(url: Column) -> Column:
@@ -245,7 +247,7 @@ def session_wall_time(parsed: DataFrame) -> DataFrame:
     f = session_facts(parsed).filter(F.col("__completed").isNotNull())
     c = F.col("__completed")
     msg = c["message"]
-    sch = F.regexp_extract(F.col("__schemas")["message"], r"^Schema Count: ([0-9]+)$", 1)
+    sch = F.regexp_extract(F.col("__schemas")["message"], r"^Schema Count: ([0-9]+)\z", 1)
     return f.select(
         *SESSION_KEY, "run_id",
         (F.unix_seconds(c["logged_at"]) - F.unix_seconds(F.col("start_at"))).alias("seconds"),
@@ -265,30 +267,36 @@ def peak_concurrency(parsed: DataFrame) -> DataFrame:
 
     Starts and ends are matched first-in first-out per request URL; an end
     only closes a request when one of that URL is open. In-flight counts are
-    running sums over one session's events, so work is bounded per session.
+    running sums over bins of lines, joined by each bin's total, so a long
+    session is split over many tasks.
     """
     starts = session_starts(parsed)
     lines = assign_sessions(entries_only(parsed), starts)
     body = message_body()
     m = F.col("message")
-    resp_url = F.regexp_extract(body, RESPONSE_PATTERN, 1)
-    fail_for = F.regexp_extract(m, r"(?s)for url: (\S+)$", 1)
+    resp_url = F.regexp_extract(body, ANSWER_PATTERN, 1)
+    fail_for = F.regexp_extract(m, r"(?s)for url: (\S+)\z", 1)
     fail_with = F.regexp_extract(m, r"(?s)with url: (\S+)", 1)
     key = (F.when(body.startswith(CALLING_PREFIX), url_path_query(F.substring(body, len(CALLING_PREFIX) + 1, 1 << 30)))
-           .when(body.rlike(RESPONSE_PATTERN), url_path_query(resp_url))
+           .when(body.rlike(ANSWER_PATTERN), url_path_query(resp_url))
            .when(is_failed() & (fail_for != ""), url_path_query(fail_for))
            .when(is_failed() & (fail_with != ""), fail_with))
     delta = F.when(body.startswith(CALLING_PREFIX), 1).otherwise(-1)
     ev = lines.select(*SESSION_KEY, "line_no", key.alias("url"), delta.alias("delta")).filter(F.col("url").isNotNull())
-    wu = Window.partitionBy(*SESSION_KEY, "url").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
-    ev = ev.withColumn("__starts_before", F.coalesce(F.sum(F.when(F.col("delta") == 1, 1)).over(wu), F.lit(0)))
-    ev = ev.withColumn("__ends_before", F.coalesce(F.sum(F.when(F.col("delta") == -1, 1)).over(wu), F.lit(0)))
-    eff = F.when(F.col("delta") == 1, 1).when(F.col("__starts_before") > F.col("__ends_before"), -1).otherwise(0)
-    ws = Window.partitionBy(*SESSION_KEY).orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
-    running = ev.withColumn("__eff", eff).withColumn("__open", F.sum("__eff").over(ws))
-    peaks = running.groupBy(*SESSION_KEY).agg(F.max("__open").alias("peak"))
-    conc = (lines.filter(F.col("message").rlike(r"^Concurrency: [0-9]+$"))
-            .groupBy(*SESSION_KEY).agg(F.min_by(F.regexp_extract(m, r"^Concurrency: ([0-9]+)$", 1), F.col("line_no")).alias("__c")))
+    per_url = Window.partitionBy(*SESSION_KEY, "url").orderBy("line_no")
+    ev = ev.withColumn("__sum", F.sum("delta").over(per_url))
+    # An end without an open request takes the sum below all earlier ones.
+    lowest = F.coalesce(F.min("__sum").over(per_url.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    ev = ev.withColumn("__eff", F.when(F.col("__sum") >= F.least(lowest, F.lit(0)), F.col("delta")).otherwise(0))
+    ev = ev.withColumn("__bin", F.floor(F.col("line_no") / SESSION_BIN))
+    inside = Window.partitionBy(*SESSION_KEY, "__bin").orderBy("line_no")
+    bins = ev.withColumn("__open", F.sum("__eff").over(inside)).groupBy(*SESSION_KEY, "__bin").agg(
+        F.max("__open").alias("__top"), F.sum("__eff").alias("__total"))
+    before = Window.partitionBy(*SESSION_KEY).orderBy("__bin").rowsBetween(Window.unboundedPreceding, -1)
+    carried = F.coalesce(F.sum("__total").over(before), F.lit(0))
+    peaks = bins.withColumn("__peak", carried + F.col("__top")).groupBy(*SESSION_KEY).agg(F.max("__peak").alias("peak"))
+    conc = (lines.filter(F.col("message").rlike(r"^Concurrency: [0-9]+\z"))
+            .groupBy(*SESSION_KEY).agg(F.min_by(F.regexp_extract(m, r"^Concurrency: ([0-9]+)\z", 1), F.col("line_no")).alias("__c")))
     return (starts.select(*SESSION_KEY).join(peaks, SESSION_KEY, "left").join(conc, SESSION_KEY, "left")
             .select(*SESSION_KEY, F.coalesce(F.col("peak"), F.lit(0)).cast("int").alias("peak"),
                     F.col("__c").try_cast("int").alias("configured")))
@@ -331,7 +339,7 @@ def reused_run_ids(parsed: DataFrame, final_state: DataFrame) -> DataFrame:
         "first_start", "last_start")
 
 
-GENERATED_RUN_ID = r"^([0-9]{8})-([0-9]{6})-[0-9a-f]{8}$"
+GENERATED_RUN_ID = r"^([0-9]{8})-([0-9]{6})-[0-9a-f]{8}\z"
 
 
 def run_id_shape(run_id: Column) -> Column:

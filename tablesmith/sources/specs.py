@@ -9,10 +9,11 @@ are resolved with their documented defaults.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesmith.functions.jsontext import strict_json
+from tablesmith.sinks.stores import hadoop_fs
 
 # Defaults of absent or null spec keys.
 DEFAULT_NAME = "data"
@@ -32,6 +33,40 @@ def file_name(path: Column) -> Column:
     return F.regexp_extract(path, r"([^/]*)$", 1)
 
 
+def read_spec_files(spark: SparkSession, path: str) -> DataFrame:
+    """Spec files as ``file_id``, ``path``, ``modified_at`` and ``body``: ``path``
+    itself, or the files directly inside it that a directory run picks up.
+
+    A missing path, or a directory without spec files, raises. Bodies that are
+    not UTF-8 are null."""
+    fs, root = hadoop_fs(spark, path)
+    if not fs.exists(root):
+        raise FileNotFoundError(path)
+    found = [root]
+    if fs.getFileStatus(root).isDirectory():
+        files = [s.getPath() for s in fs.listStatus(root) if s.isFile()]
+        found = [f for f in files if f.getName().endswith(".json") and not f.getName().startswith(".")]
+    if not found:
+        raise FileNotFoundError(f"no spec files in {path}")
+    # Spark's readers skip empty files and names that start with an underscore or a dot; those few are opened here.
+    skipped = [f for f in found if f.getName()[0] in "_." or not fs.getFileStatus(f).getLen()]
+    read = spark.createDataFrame([(f.toString(), fs.getFileStatus(f).getModificationTime(), _content(fs, f)) for f in skipped],
+                                 "path string, modified long, content binary")
+    read = read.select("path", F.timestamp_millis("modified").alias("modified_at"), "content")
+    if len(skipped) < len(found):
+        listed = [f.toString() for f in found if f not in skipped]
+        read = read.union(spark.read.format("binaryFile").load(listed).select("path", "modificationTime", "content"))
+    return read.select(F.xxhash64("path").alias("file_id"), "path", "modified_at", F.try_validate_utf8(F.col("content").cast("string")).alias("body"))
+
+
+def _content(fs, path) -> bytes:
+    stream = fs.open(path)
+    try:
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
 def spec_file_pickup(files: DataFrame) -> DataFrame:
     """Whether a directory run picks up each stored file, and why not."""
     name = file_name(F.col("path"))
@@ -112,7 +147,7 @@ def resolve_spec_defaults(files: DataFrame) -> DataFrame:
     nr_text = as_string(nr)
     num_rows = (F.when(is_absent_or_null(nr), F.lit(DEFAULT_NUM_ROWS).cast("bigint"))
                 .when(is_integer(nr), F.try_variant_get(nr, "$", "bigint"))
-                .when(nr_text.rlike(r"^[0-9]+$"), nr_text.try_cast("bigint")))
+                .when(nr_text.rlike(r"^[0-9]+\z"), nr_text.try_cast("bigint")))
     num_rows = F.when(num_rows >= 0, num_rows)
     cols = field(spec, "columns")
     n_columns = (F.when(is_absent_or_null(cols), F.lit(0))

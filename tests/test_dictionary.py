@@ -2,7 +2,8 @@ import datetime as dt
 
 from tablesmith.operators import dictionary as D
 from tablesmith.operators import graph as G
-from tablesmith.operators.invocations import invocation_arguments
+from tablesmith.operators.invocations import invocation_arguments, run_id_resolution
+from tablesmith.sinks.stores import AppendOnlyTable, VersionedTable
 
 SCHEMA = ("dictionary string, table_name string, ordinal int, column_name string, data_type string, required boolean, "
           "is_key boolean, allowed_values array<string>, references_table string, description string, revised_at timestamp")
@@ -64,3 +65,25 @@ def test_argv_parsing(spark):
     assert (r[2]["log_level"], r[2]["run_id_arg"], r[2]["valid"]) == ("WARN", "y", True)
     assert r[3]["valid"] is False and r[3]["concurrency"] is None
     assert r[4]["valid"] is False and r[5]["valid"] is False
+
+
+def test_revisions_a_microsecond_apart_are_distinct(spark, tmp_path):
+    row = ("x", "t", 1, "id", "int", True, True, None, None, None)
+    times = [T1, T1 + dt.timedelta(microseconds=1), T1]
+    batch = spark.createDataFrame([(*row, t) for t in times], SCHEMA)
+    current, seen = VersionedTable(spark, str(tmp_path / "current")), AppendOnlyTable(spark, str(tmp_path / "seen"), ["entry_id"])
+    D.merge_revisions(current, seen, batch)
+    assert [r["revisions"] for r in D.latest_view(D.merge_revisions(current, seen, batch)).collect()] == [2]
+
+
+def test_generated_run_ids_resolve_to_the_closest_time(spark):
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        inv = spark.sql("""SELECT 1L AS inv_id, 'h' AS host, TIMESTAMP '2026-01-05 12:00:00.700Z' AS started_at,
+                           array('python', 'tool.py', '-o', '/out', 'specs') AS argv, CAST(NULL AS STRING) AS env_run_id""")
+        logs = spark.createDataFrame([(f"/out/{r}/run.log", "h", r, f"Run ID: {r}", T1) for r in (
+            "20260105-120000-00000000", "20260105-120001-00000000", "20260105-170000-00000000")],
+            "log_path string, host string, run_id string, message string, logged_at timestamp")
+        assert [r["run_id"] for r in run_id_resolution(inv, logs).collect()] == ["20260105-120001-00000000"]
+    finally:
+        spark.conf.unset("spark.sql.session.timeZone")

@@ -125,3 +125,29 @@ def test_percentiles_match_exact_ranks(spark):
         for q, c in [(0.5, "p50"), (0.9, "p90"), (0.99, "p99")]:
             ranks = [i + 1 for i, v in enumerate(vals) if abs(v - r[c]) < 1e-9]
             assert any(abs(k - math.ceil(q * n)) <= (0 if n <= 100 else 0.01 * n) for k in ranks)
+
+
+def peaks(spark, texts):
+    found = R.peak_concurrency(parse_log_lines(lines(spark, texts)))
+    return [(r["peak"], r["configured"]) for r in found.collect()]
+
+
+def test_peak_concurrency_ignores_ends_without_a_start(spark):
+    # Made-up requests: an end comes before the first start, one answer is cut off.
+    stamp, url = "[2026-03-01T12:00:01Z] [INFO] [users] ", "https://g/api/generate.csv?count=5"
+    start, end = f"{stamp}Calling POST {url}", f"{stamp}POST {url} - HTTP 200 (OK) - 0.25s"
+    assert peaks(spark, [*SESSION[3:6], end, start, end, start, end]) == [(1, 5)]
+    assert peaks(spark, [*SESSION[3:6], start, end[:-12], start, end]) == [(1, 5)]
+    assert peaks(spark, [*SESSION[3:6], start, start, end, start]) == [(2, 5)]
+
+
+def test_peak_concurrency_of_a_session_over_many_bins(spark):
+    stamp = "[2026-03-01T12:00:01Z] [INFO] [users] Calling POST https://g/api/generate.csv?count="
+    filler = ["continued line"] * (R.SESSION_BIN + 10)
+    assert peaks(spark, [*SESSION[3:6], stamp + "1", stamp + "2", *filler, stamp + "3"]) == [(3, 5)]
+
+
+def test_counts_followed_by_a_carriage_return_are_no_summary(spark):
+    done = "[2026-03-01T12:00:04Z] [INFO] Completed: 0 successful, 2 failed"
+    parsed = parse_log_lines(lines(spark, [*SESSION[3:6], done + "\r", done]))
+    assert parsed.filter(F.col("message").rlike(R.COMPLETED_PATTERN)).count() == 1

@@ -45,3 +45,14 @@ def test_versioned_table(spark):
     t.commit(spark.createDataFrame([(1,)], "x int"))
     t.commit(spark.createDataFrame([(2,), (3,)], "x int"))
     assert sorted(r["x"] for r in t.current().collect()) == [2, 3]
+
+
+def test_half_written_versions_do_not_count(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path))
+    table.commit(spark.range(3))
+    (tmp_path / "v00002").mkdir()
+    assert table.current().count() == 3
+    assert table.commit(spark.range(5)).count() == 5
+    (tmp_path / "v00003").rename(tmp_path / "v100000")
+    table.commit(spark.range(7))
+    assert table.versions() == [1, 100000, 100001] and table.current().count() == 7
