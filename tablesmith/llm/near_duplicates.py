@@ -6,7 +6,8 @@ coordinate keeps its earliest dart, so two texts agree there with a
 probability equal to their (weighted) Jaccard similarity. Few darts are
 thrown for a text of any length. Texts that agree on a whole band are
 compared with two leaders of the band, exactly, and the links form groups.
-Bands that still hold several groups get other leaders until no link is new.
+Bands that still hold several groups get other leaders, each band until they
+bring no new link.
 """
 
 from __future__ import annotations
@@ -233,6 +234,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         if found.isEmpty():
             break
         groups = materialize(merged_groups(groups, found), "near-groups")
+        # A band is done once new leaders bring no link in it.
+        ends = found.select(F.explode(F.array("a", "b")).alias("id"))
+        mixed = mixed.join(mixed.join(ends, "id", "left_semi").select("key"), "key", "left_semi")
     out = members.join(groups.withColumnRenamed("id", "rep"), "rep", "left").select("id", F.coalesce("group", "rep").alias("class_id"))
     out = materialize(out, "text-classes")
     sizes = out.groupBy("class_id").agg(F.count("*").alias("class_size"))
