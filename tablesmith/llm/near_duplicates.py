@@ -5,9 +5,9 @@ of the signature; how many land early grows with the element's weight. A
 coordinate keeps its earliest dart, so two texts agree there with a
 probability equal to their (weighted) Jaccard similarity. Few darts are
 thrown for a text of any length. Texts that agree on a whole band are
-compared with two leaders of the band, exactly, and the links form groups.
-Bands that still hold several groups get other leaders, each band until they
-bring no new link.
+compared with a leader of the band: first by signature, which rules out most
+chance meetings, then exactly. The links form groups. Bands that still hold
+several groups get other leaders, each band until they bring no new link.
 """
 
 from __future__ import annotations
@@ -25,6 +25,9 @@ from tablesmith.session import materialize
 
 SHINGLE = 5
 BANDS, ROWS = 30, 5
+#: Standard errors by which the share of equal coordinates may fall short of
+#: the wanted similarity; fewer than one similar pair in a million does.
+MARGIN = 5.0
 TEXTS_AT_ONCE = 500
 #: Leaders of a band that still holds several groups.
 LEADERS = 8
@@ -95,7 +98,8 @@ def band_keys(signatures: np.ndarray, bands: int, rows: int) -> np.ndarray:
 
 
 def text_bands(docs: DataFrame, weighted: bool, bands: int, rows: int) -> DataFrame:
-    """``id``, ``digest`` of the text and its band ``keys``; none for texts without words."""
+    """``id``, ``digest`` of the text, its band ``keys`` and ``marks``, a byte
+    for each coordinate; none for texts without words."""
 
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -103,31 +107,48 @@ def text_bands(docs: DataFrame, weighted: bool, bands: int, rows: int) -> DataFr
                 batch = whole.slice(at, TEXTS_AT_ONCE)
                 sets = [shingles(t.as_py()) for t in batch.column(2)]
                 sizes = np.array([len(e) for e, _ in sets])
-                keys = np.zeros((0, bands), np.int64)
+                keys, marks = np.zeros((0, bands), np.int64), iter(())
                 if sizes.any():
                     weights = np.concatenate([n for _, n in sets]).astype(float)
-                    keys = band_keys(dart_signatures(np.concatenate([e for e, _ in sets]), weights if weighted else np.ones(
-                        len(weights)), sizes[sizes > 0], bands * rows), bands, rows)
+                    signatures = dart_signatures(np.concatenate([e for e, _ in sets]), weights if weighted else np.ones(
+                        len(weights)), sizes[sizes > 0], bands * rows)
+                    keys = band_keys(signatures, bands, rows)
+                    marks = iter((mix(signatures.view(np.uint64)) & np.uint64(255)).astype(np.uint8))
                 offsets = np.concatenate([[0], np.cumsum((sizes > 0) * bands)]).astype(np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys.ravel()))
-                yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), lists], ["id", "digest", "keys"])
+                bytes_ = pa.array([next(marks).tobytes() if n else b"" for n in sizes], pa.binary())
+                yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), lists, bytes_], ["id", "digest", "keys", "marks"])
 
     kind = docs.schema["id"].dataType.simpleString()
     rows_ = docs.select("id", F.unhex(F.sha2("text", 256)).alias("digest"), "text")
-    return rows_.mapInArrow(signed, f"id {kind}, digest binary, keys array<bigint>")
+    return rows_.mapInArrow(signed, f"id {kind}, digest binary, keys array<bigint>, marks binary")
 
 
-def candidate_pairs(keys: DataFrame) -> DataFrame:
-    """Pairs (a, b) of ids that share a band with a leader of that band.
+def candidate_pairs(bands: DataFrame) -> DataFrame:
+    """Pairs (a, b) of ids that share a band with its leader.
 
-    ``keys`` has ``id`` and ``keys``. The leaders are the members with the
-    smallest and largest hash of their id, so a group of n texts gives at
-    most 2n pairs a band, not n squared."""
-    bands = keys.select("id", F.explode("keys").alias("key"))
-    order = F.struct(F.xxhash64("id").alias("h"), F.col("id"))
-    leaders = bands.groupBy("key").agg(F.min(order).alias("first"), F.max(order).alias("last")).filter("first != last")
-    pairs = bands.join(leaders, "key").select("id", F.explode(F.array("first.id", "last.id")).alias("lead"))
-    return pairs.filter("id != lead").select(F.least("id", "lead").alias("a"), F.greatest("id", "lead").alias("b")).distinct()
+    ``bands`` has ``id`` and ``key``. The leader is the member with the
+    smallest hash of its id, so a group of n texts gives fewer than n pairs a
+    band, most of them the same in every band."""
+    leaders = bands.groupBy("key").agg(F.min(F.struct(F.xxhash64("id").alias("h"), "id"))["id"].alias("lead"))
+    pairs = bands.join(leaders, "key").filter("id != lead")
+    return pairs.select(F.least("id", "lead").alias("a"), F.greatest("id", "lead").alias("b")).distinct()
+
+
+def likely_pairs(pairs: DataFrame, signed: DataFrame, similarity: float) -> DataFrame:
+    """The ``pairs`` whose ``marks`` agree about as often as those of similar texts."""
+    kind = signed.schema["id"].dataType.simpleString()
+
+    def agreeing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x, y = (np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint8).reshape(len(batch), -1) for k in (2, 3))
+            least = similarity - MARGIN * np.sqrt(similarity * (1 - similarity) / x.shape[1])
+            near = (x == y).mean(axis=1) >= least
+            yield pa.RecordBatch.from_arrays(batch.columns[:2], ["a", "b"]).filter(pa.array(near))
+
+    for end, marks in (("a", "x"), ("b", "y")):
+        pairs = pairs.join(signed.select(F.col("id").alias(end), F.col("marks").alias(marks)), end)
+    return pairs.select("a", "b", "x", "y").mapInArrow(agreeing, f"a {kind}, b {kind}")
 
 
 def mixed_bands(bands: DataFrame, groups: DataFrame) -> DataFrame:
@@ -224,13 +245,19 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     copies = signed.filter(F.size("keys") > 0).groupBy("digest").agg(F.min("id").alias("rep"))
     members = materialize(signed.select("id", "digest").join(copies, "digest", "left").groupBy("id").agg(
         F.min(F.coalesce("rep", "id")).alias("rep")), "text-copies")
-    own = signed.join(members.filter("id = rep").select("id"), "id", "left_semi").select("id", "keys")
-    pairs = materialize(candidate_pairs(own), "near-pairs")
-    groups = materialize(connected_groups(similar_pairs(pairs, texts, similarity)), "near-groups")
+    own = signed.join(members.filter("id = rep").select("id"), "id", "left_semi").dropDuplicates(["id"])
+    own = materialize(own.select("id", "keys", "marks"), "text-signatures")
+
+    def links(pairs: DataFrame) -> DataFrame:
+        """The similar ones among ``pairs``; repeated windows, if they count, are left to the exact check."""
+        likely = pairs if weighted else likely_pairs(pairs, own, similarity)
+        return similar_pairs(materialize(likely, "near-pairs"), texts, similarity)
+
     mixed = own.select("id", F.explode("keys").alias("key"))
+    groups = materialize(connected_groups(links(candidate_pairs(mixed))), "near-groups")
     for attempt in itertools.count():
         mixed = materialize(mixed_bands(mixed, groups), "mixed-bands")
-        found = materialize(similar_pairs(materialize(missed_pairs(mixed, groups, attempt), "near-pairs"), texts, similarity), "near-links")
+        found = materialize(links(missed_pairs(mixed, groups, attempt)), "near-links")
         if found.isEmpty():
             break
         groups = materialize(merged_groups(groups, found), "near-groups")
