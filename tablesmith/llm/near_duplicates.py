@@ -262,8 +262,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             break
         groups = materialize(merged_groups(groups, found), "near-groups")
         # A band is done once new leaders bring no link in it.
-        ends = found.select(F.explode(F.array("a", "b")).alias("id"))
-        mixed = mixed.join(mixed.join(ends, "id", "left_semi").select("key"), "key", "left_semi")
+        ends = mixed.join(found.withColumnRenamed("a", "id"), "id").select(F.col("b").alias("id"), "key")
+        mixed = mixed.join(ends.join(mixed, ["id", "key"], "left_semi").select("key"), "key", "left_semi")
     out = members.join(groups.withColumnRenamed("id", "rep"), "rep", "left").select("id", F.coalesce("group", "rep").alias("class_id"))
     out = materialize(out, "text-classes")
     sizes = out.groupBy("class_id").agg(F.count("*").alias("class_size"))
