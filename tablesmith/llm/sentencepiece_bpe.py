@@ -25,7 +25,9 @@ from pyspark.sql import functions as F
 SPACE = "▁"
 NO_RANK = np.int64(2**62)
 #: Words remembered per worker before the memory is emptied.
-REMEMBERED = 1_000_000
+REMEMBERED = 300_000
+#: Few enough that a task's word lists stay small.
+TEXTS_AT_ONCE = 250
 #: Longer words go through a priority queue, which merges in the same order
 #: but needs no full pass for each merge.
 LONG_WORD = 256
@@ -273,8 +275,8 @@ def encode_decode(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_co
     def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(shared.value)
         for batch in batches:
-            for at in range(0, len(batch), 1000):
-                part = batch.slice(at, 1000)
+            for at in range(0, len(batch), TEXTS_AT_ONCE):
+                part = batch.slice(at, TEXTS_AT_ONCE)
                 ids, sizes = codec.encode(part.column(1).to_pylist())
                 offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids))
