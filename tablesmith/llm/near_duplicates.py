@@ -6,13 +6,12 @@ coordinate keeps its earliest dart, so two texts agree there with a
 probability equal to their (weighted) Jaccard similarity. Few darts are
 thrown for a text of any length. Texts that agree on a whole band are
 compared with a leader of the band: first by signature, which rules out most
-chance meetings, then exactly. The links form groups. Bands that still hold
-several groups get other leaders, each band until they bring no new link.
+chance meetings, then exactly. The links form groups. In bands that still hold
+several groups, every text is compared with those of all other groups.
 """
 
 from __future__ import annotations
 
-import itertools
 import zlib
 from collections.abc import Iterator
 
@@ -29,8 +28,10 @@ BANDS, ROWS = 30, 5
 #: the wanted similarity; fewer than one similar pair in a million does.
 MARGIN = 5.0
 TEXTS_AT_ONCE = 500
-#: Leaders of a band that still holds several groups.
-LEADERS = 8
+#: Texts, and bytes of their shingle sets, in a block of a band whose texts are all compared.
+BLOCK_TEXTS, BLOCK_BYTES = 1000, 8_000_000
+#: Shingles that are compared at once.
+SHINGLES_AT_ONCE = 2048
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -152,22 +153,78 @@ def likely_pairs(pairs: DataFrame, signed: DataFrame, similarity: float) -> Data
 
 
 def mixed_bands(bands: DataFrame, groups: DataFrame) -> DataFrame:
-    """``id`` and ``key`` of the bands whose members are not all in one group yet.
+    """``id``, ``key`` and ``group`` of the bands in which texts of different groups were not compared yet.
 
-    ``bands`` has ``id`` and ``key``, ``groups`` has ``id`` and ``group`` of the ids linked so far."""
+    ``bands`` has ``id`` and ``key``, ``groups`` has ``id`` and ``group`` of the ids linked so far. Of two
+    texts in a band, one was its leader."""
     grouped = bands.join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))
-    mixed = grouped.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low != high")
-    return grouped.join(mixed.select("key"), "key", "left_semi").select("id", "key")
-
-
-def missed_pairs(bands: DataFrame, groups: DataFrame, attempt: int) -> DataFrame:
-    """Pairs (a, b) of different groups that share a band with one of its
-    newly drawn leaders, of which there are at most ``LEADERS``."""
-    grouped = bands.join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))
-    leaders = grouped.groupBy("key").agg(F.array_distinct(F.array(*[
-        F.min_by(F.struct("id", "group"), F.xxhash64("id", "key", F.lit(attempt * LEADERS + k))) for k in range(LEADERS)])).alias("leads"))
-    pairs = grouped.join(leaders, "key").select("id", F.explode(F.filter("leads", lambda x: x["group"] != F.col("group"))).alias("lead"))
-    return pairs.select(F.least("id", "lead.id").alias("a"), F.greatest("id", "lead.id").alias("b")).distinct()
+    mixed = grouped.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("n"))
+    return grouped.join(mixed.filter("low != high and n > 2").select("key"), "key", "left_semi").select("id", "key", "group")
+
+
+def band_blocks(mixed: DataFrame, sets: DataFrame) -> DataFrame:
+    """``mixed`` with ``x`` and ``y``, two blocks of the band that are compared, once for each such pair with the text.
+
+    Large bands are cut into blocks, so that each pair of blocks fits one task. Every two texts of different
+    groups meet in a pair; blocks of one large group are not compared with each other."""
+    room = sets.select("id", F.greatest(F.lit(1 / BLOCK_TEXTS), F.length("own") / BLOCK_BYTES).alias("room"))
+    rooms = mixed.join(room, "id").groupBy("key", "group").agg(F.sum("room").alias("room"))
+    small = rooms.filter("room <= 1").groupBy("key").agg(F.ceil(F.sum("room") - 1e-6).alias("parts"))
+    large = rooms.filter("room > 1").select("key", "group", F.ceil("room").alias("own_parts"))
+    placed = mixed.join(small, "key", "left").join(large, ["key", "group"], "left").withColumn("block", F.when(
+        F.col("own_parts").isNull(), F.struct(F.lit(0).cast("bigint").alias("home"), F.pmod(F.xxhash64("group"), "parts").alias("part"))).otherwise(
+        F.struct(F.xxhash64("group").alias("home"), F.pmod(F.xxhash64("id"), "own_parts").alias("part"))))
+    blocks = placed.groupBy("key").agg(F.collect_set("block").alias("blocks"))
+    block = F.col("block")
+    others = F.filter("blocks", lambda b: (b["home"] != block["home"]) | ((b["home"] == 0) & (b["part"] != block["part"])))
+    met = placed.join(blocks, "key").withColumn("other", F.explode(F.when(F.size("blocks") == 1, F.col("blocks")).otherwise(others)))
+    return met.select("id", "key", "group", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"))
+
+
+def shared_shingles(sets: list[np.ndarray]) -> np.ndarray:
+    """How many elements each two of the ``sets`` share."""
+    owner = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+    _, place, held = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    # What one text alone holds is left out.
+    common = held > 1
+    keep = common[place]
+    owner, place = owner[keep], (np.cumsum(common) - 1)[place[keep]]
+    order = np.argsort(place, kind="stable")
+    owner, place = owner[order], place[order]
+    shared = np.zeros((len(sets), len(sets)), np.float32)
+    for at in range(0, int(common.sum()), SHINGLES_AT_ONCE):
+        lo, hi = np.searchsorted(place, [at, at + SHINGLES_AT_ONCE])
+        has = np.zeros((len(sets), min(SHINGLES_AT_ONCE, int(common.sum()) - at)), np.float32)
+        has[owner[lo:hi], place[lo:hi] - at] = 1
+        shared += has @ has.T
+    np.fill_diagonal(shared, [len(x) for x in sets])
+    return shared
+
+
+def missed_links(mixed: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Links (a, b) that connect all similar texts of different groups in each band of ``mixed``.
+
+    ``sets`` has ``id`` and ``own``, the shingle set. A text gets at most one link for each pair of blocks."""
+    kind = sets.schema["id"].dataType.simpleString()
+
+    def linked(block: pa.Table) -> pa.Table:
+        shared = shared_shingles([np.frombuffer(v.as_buffer(), np.uint64) for v in block["own"]])
+        sizes = shared.diagonal().astype(float)
+        near = shared >= similarity * (sizes[:, None] + sizes - shared) - 1e-9
+        left, first, then = np.ones(len(sizes), bool), [], []
+        for start in range(len(sizes)):
+            new = np.array([start]) if left[start] else np.array([], int)
+            left[new] = False
+            while len(new):
+                new = np.flatnonzero(near[new].any(axis=0) & left)
+                left[new] = False
+                first += [start] * len(new)
+                then += new.tolist()
+        ends = [block["id"].take(pa.array(x, pa.int64())) for x in (first, then)]
+        return pa.table(ends, ["a", "b"])
+
+    rows = band_blocks(mixed, sets).join(sets, "id")
+    return rows.groupBy("key", "x", "y").applyInArrow(linked, f"a {kind}, b {kind}").distinct()
 
 
 def merged_groups(groups: DataFrame, links: DataFrame) -> DataFrame:
@@ -179,8 +236,8 @@ def merged_groups(groups: DataFrame, links: DataFrame) -> DataFrame:
     return kept.select("id", F.coalesce("new", "group").alias("group")).union(moved.join(groups, "id", "left_anti"))
 
 
-def similar_pairs(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
-    """The ``pairs`` whose texts share at least ``similarity`` of their distinct shingles."""
+def shingle_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``id`` and ``own``, the hashes of its distinct shingles, of the texts in ``ids``."""
     kind = docs.schema["id"].dataType.simpleString()
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -188,6 +245,13 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataF
             sets = [np.unique((shingles(t.as_py())[0] >> np.uint64(24))).tobytes() for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["id", "own"])
 
+    return materialize(docs.join(ids, "id", "left_semi").select("id", "text").mapInArrow(hashed, f"id {kind}, own binary"), "shingle-sets")
+
+
+def similar_pairs(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
+    """The ``pairs`` whose texts share at least ``similarity`` of their distinct shingles."""
+    kind = docs.schema["id"].dataType.simpleString()
+
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             near = []
@@ -200,7 +264,7 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataF
             yield pa.RecordBatch.from_arrays(batch.columns[:2], ["a", "b"]).filter(pa.array(near, pa.bool_()))
 
     ids = materialize(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "linked-ids")
-    sets = materialize(docs.join(ids, "id", "left_semi").select("id", "text").mapInArrow(hashed, f"id {kind}, own binary"), "shingle-sets")
+    sets = shingle_sets(docs, ids)
     both = pairs.join(sets.select(F.col("id").alias("a"), F.col("own").alias("x")), "a").join(
         sets.select(F.col("id").alias("b"), F.col("own").alias("y")), "b")
     return both.select("a", "b", "x", "y").mapInArrow(compared, f"a {kind}, b {kind}")
@@ -248,22 +312,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     own = signed.join(members.filter("id = rep").select("id"), "id", "left_semi").dropDuplicates(["id"])
     own = materialize(own.select("id", "keys", "marks"), "text-signatures")
 
-    def links(pairs: DataFrame) -> DataFrame:
-        """The similar ones among ``pairs``; repeated windows, if they count, are left to the exact check."""
-        likely = pairs if weighted else likely_pairs(pairs, own, similarity)
-        return similar_pairs(materialize(likely, "near-pairs"), texts, similarity)
-
-    mixed = own.select("id", F.explode("keys").alias("key"))
-    groups = materialize(connected_groups(links(candidate_pairs(mixed))), "near-groups")
-    for attempt in itertools.count():
-        mixed = materialize(mixed_bands(mixed, groups), "mixed-bands")
-        found = materialize(links(missed_pairs(mixed, groups, attempt)), "near-links")
-        if found.isEmpty():
-            break
-        groups = materialize(merged_groups(groups, found), "near-groups")
-        # A band is done once new leaders bring no link in it.
-        ends = mixed.join(found.withColumnRenamed("a", "id"), "id").select(F.col("b").alias("id"), "key")
-        mixed = mixed.join(ends.join(mixed, ["id", "key"], "left_semi").select("key"), "key", "left_semi")
+    bands_ = own.select("id", F.explode("keys").alias("key"))
+    # Repeated windows, if they count, are left to the exact check.
+    pairs = candidate_pairs(bands_) if weighted else likely_pairs(candidate_pairs(bands_), own, similarity)
+    groups = materialize(connected_groups(similar_pairs(materialize(pairs, "near-pairs"), texts, similarity)), "near-groups")
+    mixed = materialize(mixed_bands(bands_, groups), "mixed-bands")
+    sets = shingle_sets(texts, mixed.select("id").distinct())
+    found = materialize(missed_links(mixed, sets, similarity), "near-links")
+    groups = materialize(merged_groups(groups, found), "near-groups")
     out = members.join(groups.withColumnRenamed("id", "rep"), "rep", "left").select("id", F.coalesce("group", "rep").alias("class_id"))
     out = materialize(out, "text-classes")
     sizes = out.groupBy("class_id").agg(F.count("*").alias("class_size"))

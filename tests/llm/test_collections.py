@@ -8,6 +8,7 @@ from collections import Counter
 
 import numpy as np
 import plain
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -54,6 +55,19 @@ def test_links_between_texts_that_lead_no_band(spark):
     assert {r.doc_id: r.class_id for r in near_duplicates.near_duplicates(df).collect()} == plain.near_groups(texts)
 
 
+@pytest.mark.parametrize("block", [1000, 100])
+def test_similar_pairs_among_many_texts_with_one_passage(spark, monkeypatch, block):
+    # Any two texts share 100 of 126 windows (0.794); pairs with one more common word share 101 of 125 (0.808).
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", block)
+    passage = " ".join(f"word{k}" for k in range(104))
+    texts = {i: " ".join([passage, f"pair{i // 2}" if i < 120 else f"own{i}", *(f"own{i}x{k}" for k in range(12))]) for i in range(1000)}
+    # Near copies of one text form a group that is larger than a small block.
+    texts |= {i: f"{texts[999]} copy{i}" for i in range(1000, 1150)}
+    df = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(4)
+    found = {r.doc_id: r.class_id for r in near_duplicates.near_duplicates(df).collect()}
+    assert found == {i: i - i % 2 if i < 120 else min(i, 999) for i in texts}
+
+
 def test_dart_signatures_estimate_weighted_similarity():
     draw = np.random.default_rng(3)
     elements = draw.integers(0, 2**63, 300).astype(np.uint64)
