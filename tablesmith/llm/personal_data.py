@@ -41,7 +41,7 @@ SPAN = "array<struct<kind:string,start:bigint,end:bigint,hit:string,before:strin
 FEATURES = {"digits": 20, "letters": 4, "groups": 6, "dots": 5, "plus": 2, "hex": 2, "assigned": 3, "check": 3}
 #: What a text says before a secret that it assigns.
 SECRET_NAME = r"(?i)(?:token|key|secret|password)\"? ?[=:] ?[\"']?$"
-#: Fewer digits than this identify nobody.
+#: A number with fewer digits than this identifies nobody.
 TELLING_DIGITS = 7
 
 
@@ -152,7 +152,9 @@ def accepted_codes(candidates: DataFrame, precision: float = 0.99) -> list[int]:
         right, seen = right + label * weight, seen + weight
         if right >= precision * seen:
             threshold = value
-    chosen = model.transform(table).filter((score >= max(threshold, 0.5)) & (F.col("digits") >= TELLING_DIGITS))
+    # Only secrets have letters; they need no digits.
+    telling = (F.col("digits") >= TELLING_DIGITS) | (F.col("letters") > 0)
+    chosen = model.transform(table).filter((score >= max(threshold, 0.5)) & telling)
     return sorted(r[0] for r in chosen.select("code").collect())
 
 

@@ -91,6 +91,17 @@ def test_redaction_and_added_spans(spark):
     assert out[90] == (wrong[0],)
 
 
+def test_named_secrets_with_few_or_no_digits(spark):
+    # Made-up keys of letters with at most one digit, and long words that are none.
+    letters = "QwErTyUiOpAsDfGhJkLzXcVbNm"
+    keys = [letters[i % 20:] + letters[:i % 20] + ("" if i % 2 else "7") for i in range(40)]
+    texts = [f'set password = "{k}" and go' for k in keys] + [f"an internationalization of {i} pages" for i in range(40)]
+    df = personal_data.find_personal_data(table(spark, texts))
+    out = by_id(df.select("doc_id", personal_data.redact(F.col("text"), personal_data.all_spans(F.col("personal")))))
+    assert {out[i] for i in range(40)} == {('set password = "[SECRET]" and go',)}
+    assert [out[i][0] for i in range(40, 80)] == texts[40:]
+
+
 def test_license_phrases(spark):
     texts = LICENSE_TEXTS + plain.ODD_TEXTS
     found = licenses.scan_licenses(table(spark, texts)).select("doc_id", "n_words", "places", "phrase_labels")
