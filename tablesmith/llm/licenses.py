@@ -10,6 +10,7 @@ must still suffice (positional filter). Only pairs that pass are compared.
 from __future__ import annotations
 
 import math
+import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,12 +47,14 @@ def phrase_pattern(phrases: list[str]) -> str:
     return f"(?i)(?<![^{SEPARATOR}])(?:{'|'.join(gap.join(p.split()) for p in phrases)})(?![^{SEPARATOR}])"
 
 
-def find_notices(texts: DataFrame, notices: dict[str, str], threshold: float = 0.8, block_end: str = "\n") -> DataFrame:
+def find_notices(texts: DataFrame, notices: dict[str, str], threshold: float = 0.8, block_end: str = "\n",
+                 reach: int = 0) -> DataFrame:
     """Pairs of text blocks and notices where the block holds at least
     ``threshold`` of the notice's distinct words.
 
     ``texts`` has ``id`` and ``text``; blocks are what lies between matches of
-    ``block_end``. Returns ``id``, ``label`` and ``containment``, one row per
+    ``block_end``, each with the ``reach`` words that follow it in its
+    paragraph, so that a notice may run over several lines. Returns ``id``, ``label`` and ``containment``, one row per
     pair and block. Null texts match nothing.
     """
     spark = texts.sparkSession
@@ -72,9 +75,18 @@ def find_notices(texts: DataFrame, notices: dict[str, str], threshold: float = 0
     ranked = F.create_map(*[F.lit(x) for w, r in order.items() for x in (w, r)])
     # Texts and blocks without any of the rare tokens are left out before they are split.
     near = F.col("text").rlike(phrase_pattern(sorted(rare)))
-    near = texts.filter(near).select("id", F.explode(F.split("text", block_end)).alias("text")).filter(near)
-    near = near.select("id", F.array_sort(F.array_compact(F.transform(
-        F.array_distinct(words(F.col("text"))), lambda w: F.try_element_at(ranked, w)))).alias("own"))
+    if reach:
+        near = texts.filter(near).select("id", F.explode(F.split("text", r"\n\s*\n")).alias("text")).filter(near)
+        lines = F.filter(F.split("text", block_end), lambda x: x.rlike(f"[^{SEPARATOR}]"))
+        near = near.select("id", F.transform(lines, lambda x: F.transform(
+            words(x), lambda w: F.coalesce(F.try_element_at(ranked, w), F.lit(-1)))).alias("lines"))
+        near = near.select("id", F.explode(F.transform("lines", lambda x, i: F.concat(
+            x, F.slice(F.flatten(F.slice("lines", i + 2, F.lit(reach))), 1, reach)))).alias("own"))
+        near = near.select("id", F.array_sort(F.array_distinct(F.filter("own", lambda r: r >= 0))).alias("own"))
+    else:
+        near = texts.filter(near).select("id", F.explode(F.split("text", block_end)).alias("text")).filter(near)
+        near = near.select("id", F.array_sort(F.array_compact(F.transform(
+            F.array_distinct(words(F.col("text"))), lambda w: F.try_element_at(ranked, w)))).alias("own"))
     pairs = near.select("id", "own", F.posexplode("own").alias("at", "rank")).join(prefixes, "rank")
     shared = F.array_intersect("own", "ranks")
     pairs = pairs.filter(
@@ -89,14 +101,15 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     ``places`` lists the word positions where a phrase of ``PHRASES`` starts,
     ``phrase_labels`` their labels, ``notice_labels`` the labels of notices
-    that a line of the text contains, ``containment`` the best of these.
+    that the text contains, also over several lines, ``containment`` the best of these.
     Null texts count as empty. Rows stay one for one; rows with equal ids
     share their notices, and a null id is an id of its own.
     """
     phrases = list(PHRASES)
     pattern = phrase_pattern(phrases)
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    notices = find_notices(texts, NOTICES, threshold, "\n").groupBy("id").agg(
+    longest = max(len(re.findall("[A-Za-z0-9]+", x)) for x in NOTICES.values())
+    notices = find_notices(texts, NOTICES, threshold, "\n", longest).groupBy("id").agg(
         F.sort_array(F.collect_set("label")).alias("notice_labels"), F.max("containment").alias("containment"))
 
     count = F.size(F.array_remove(F.split("text", f"[{SEPARATOR}]+"), "")).cast("bigint")

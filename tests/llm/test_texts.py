@@ -115,6 +115,16 @@ def test_notices_by_containment(spark):
     assert found == [(0, "whole", 1.0), (1, "whole", 0.8), (3, "whole", 0.8), (6, "whole", 1.0)]
 
 
+def test_notices_that_run_over_several_lines(spark):
+    texts = [
+        "# Redistribution and use in source and binary forms, with or without\n# modification, are permitted provided that",
+        "This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the MPL was not",
+        "\n".join(licenses.NOTICES["mit-notice"].split()), "Redistribution and use in source and binary forms\n\nwith or without modification",
+    ]
+    found = by_id(licenses.scan_licenses(table(spark, texts)).select("doc_id", "notice_labels"))
+    assert found == {0: (["bsd"],), 1: (["mpl-2.0"],), 2: (["mit-notice"],), 3: ([],)}
+
+
 def test_empty_tables(spark):
     none = table(spark, ["x"]).filter("false")
     assert token_counts.count_tokens(none, tokenizer_file("byte_bpe_50k.json").decode()).count() == 0
