@@ -23,13 +23,19 @@ from tablesmith.llm import (
     sentencepiece_bpe,
     token_counts,
     vector_search,
+    whitening,
 )
+from tablesmith.llm.vectors import all_finite
 from tablesmith.session import materialize, read_table
 
 #: Texts with more tokens do not fit one training sequence.
 TOKEN_LIMIT = 512
 #: Texts with at least this score count as good.
 GOOD_SCORE = 0.3
+#: Keeps whole steps of vector components positive.
+WHITENING_OFFSET = 1_000_000
+#: Larger components do not fit whole steps of 64 bits; vectors that hold one are left out.
+LARGEST_COMPONENT = 2.0**54
 
 
 def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> bytes:
@@ -120,3 +126,21 @@ def encoded_documents(spark: SparkSession, base_dir: str, tokenizer_dir: str | N
     return coded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
                         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
                         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 16 leading whitened components of every vector, counted in steps of 1/64."""
+    c = F.col("embedding").cast("array<double>")
+    steps = F.transform(c, lambda x: F.floor(x * 64) + WHITENING_OFFSET)
+    in_range = F.forall(c, lambda x: F.abs(x) < LARGEST_COMPONENT)
+    vectors = read_table(spark, base_dir, "embeddings").filter(all_finite(c) & in_range).select("vec_id", steps.alias("x"))
+    model = whitening.fit_whitening(vectors, components=16)
+    out = "vec_id bigint, component int, n bigint, deviation bigint, whitened double, explained double, identity_error double"
+    if model is None:
+        return spark.createDataFrame([], out)
+    explained = F.array(*map(F.lit, model.explained)).cast("array<double>")
+    white = whitening.whiten(vectors, model).select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    return white.select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("bigint").alias("n"),
+        F.col("deviation").try_cast("bigint").alias("deviation"), "whitened", F.get(explained, F.col("at")).alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"))
