@@ -18,6 +18,7 @@ from tablesmith.llm import (
     mixing,
     near_duplicates,
     personal_data,
+    projection_forest,
     quality_model,
     quality_rules,
     sentencepiece_bpe,
@@ -144,3 +145,8 @@ def whitened_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
         "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("bigint").alias("n"),
         F.col("deviation").try_cast("bigint").alias("deviation"), "whitened", F.get(explained, F.col("at")).alias("explained"),
         F.lit(model.identity_error).alias("identity_error"))
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 5 nearest vectors found for every fiftieth one, by cosine."""
+    return projection_forest.nearest(read_table(spark, base_dir, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
