@@ -21,6 +21,7 @@ from tablesmith.llm import (
     projection_forest,
     quality_model,
     quality_rules,
+    ranked_search,
     sentencepiece_bpe,
     token_counts,
     vector_search,
@@ -150,3 +151,8 @@ def whitened_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 5 nearest vectors found for every fiftieth one, by cosine."""
     return projection_forest.nearest(read_table(spark, base_dir, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def best_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 best documents for the text of every benchmark item."""
+    return ranked_search.search(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"), k=20)
