@@ -133,9 +133,9 @@ def encoded_documents(spark: SparkSession, base_dir: str, tokenizer_dir: str | N
 def whitened_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 16 leading whitened components of every vector, counted in steps of 1/64."""
     c = F.col("embedding").cast("array<double>")
-    steps = F.transform(c, lambda x: F.floor(x * 64) + WHITENING_OFFSET)
-    in_range = F.forall(c, lambda x: F.abs(x) < LARGEST_COMPONENT)
-    vectors = read_table(spark, base_dir, "embeddings").filter(all_finite(c) & in_range).select("vec_id", steps.alias("x"))
+    fits = lambda x: F.abs(x) < LARGEST_COMPONENT
+    steps = F.transform(c, lambda x: F.when(fits(x), F.floor(x * 64) + WHITENING_OFFSET))
+    vectors = read_table(spark, base_dir, "embeddings").filter(all_finite(c) & F.forall(c, fits)).select("vec_id", steps.alias("x"))
     model = whitening.fit_whitening(vectors, components=16)
     out = "vec_id bigint, component int, n bigint, deviation bigint, whitened double, explained double, identity_error double"
     if model is None:
