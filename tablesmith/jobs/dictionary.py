@@ -3,14 +3,14 @@ reference graphs and dictionary-driven generation over ``dictionary_entries``.""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesmith.operators import dictionary as D
 from tablesmith.operators import graph as G
-from tablesmith.operators.checks import reference_orphans
-from tablesmith.operators.generate import DEFAULT_SEED, WordBank, generate_table, key_sequence, parent_key
-from tablesmith.plans.run_all import run_tables
+from tablesmith.operators.checks import count_orphans, json_cells
+from tablesmith.operators.generate import DEFAULT_SEED, WordBank
+from tablesmith.plans.write_tables import write_tables
 from tablesmith.session import fresh_path, materialize, read_table
 from tablesmith.sinks.stores import AppendOnlyTable, VersionedTable
 
@@ -96,25 +96,37 @@ def dictionary_reference_closure(spark, base_dir):
 
 # --- dictionary-driven generation ----------------------------------------------------------
 
-def spec_columns_from_dictionary(columns: list) -> list:
-    """Generator columns for a dictionary table's column list."""
-    out = []
-    for c in columns:
-        kind = c["kind"]
-        col = {"name": c["column_name"], "kind": kind, **KIND_DEFAULTS.get(kind, {})}
-        if kind == "choice":
-            col["values"] = list(c["allowed_values"])
-        if kind == "reference":
-            col["table"] = c["ref_table"]
-        if c["null_fraction"]:
-            col["null_fraction"] = c["null_fraction"]
-        out.append(col)
-    return out
-
-
-def key_column_name(columns: list) -> str | None:
-    """Name of a dictionary table's key column (the first one marked as key)."""
-    return next((c["column_name"] for c in columns if c.get("is_key")), None)
+def spec_column(column: Column) -> Column:
+    """The spec of one dictionary column: its kind with default parameters."""
+    kind = column["kind"]
+
+    def parameter(name: str, kind_of_value: str) -> Column:
+        defaults = [F.when(kind == k, F.lit(p[name])) for k, p in KIND_DEFAULTS.items() if name in p]
+        return F.coalesce(*[d.cast(kind_of_value) for d in defaults]).alias(name)
+
+    return F.struct(
+        column["column_name"].alias("name"), kind.alias("kind"), F.nullif(column["null_fraction"], F.lit(0.0)).alias("null_fraction"),
+        F.when(kind == "choice", column["allowed_values"]).alias("values"), F.when(kind == "reference", column["ref_table"]).alias("table"),
+        *[parameter(name, t) for name, t in {"min": "string", "max": "string", "scale": "int", "count": "int"}.items()])
+
+
+def _parent_keys(tables: DataFrame, num_rows: int) -> DataFrame:
+    """What references to each table draw from, as JSON: its key column and,
+    if that is a reference itself, what the key draws from in turn. Keys that
+    refer to each other in a circle have no values."""
+    key = F.get(F.filter("full_columns", lambda c: c["is_key"]), F.lit(0))
+    own = F.concat(F.lit(f'{{"rows": {num_rows}, "key": '), F.to_json(spec_column(key)))
+    keys = tables.select("dictionary", "table_key", F.when(key["kind"] == "reference", key["ref_table"]).alias("above"), own.alias("own"))
+    keys = materialize(keys.filter("own IS NOT NULL"), "dictionary-keys")
+    found = keys.filter("above IS NULL").select("dictionary", "table_key", F.concat("own", F.lit("}")).alias("parent"))
+    latest = found = materialize(found, "parent-keys")
+    while not latest.isEmpty():
+        parents = latest.select("dictionary", F.col("table_key").alias("above"), "parent")
+        latest = keys.join(parents, ["dictionary", "above"]).select(
+            "dictionary", "table_key", F.concat("own", F.lit(', "parent": '), "parent", F.lit("}")).alias("parent"))
+        latest = materialize(latest, "parent-keys")
+        found = found.unionByName(latest)
+    return found
 
 
 def dictionary_plan(specs: DataFrame, num_rows: int = DEFAULT_DICTIONARY_ROWS) -> DataFrame:
@@ -136,121 +148,71 @@ def dictionary_plan(specs: DataFrame, num_rows: int = DEFAULT_DICTIONARY_ROWS) -
                     F.when(~ok, error).alias("error"))
 
 
-def _table_jobs(plan_rows: list, num_rows: int, output_root: str) -> list:
-    """Generation jobs for the succeeded tables, parents before children."""
-    ok = [r for r in plan_rows if r["status"] == "succeeded"]
-    ok.sort(key=lambda r: (r["level"] is None, r["level"] if r["level"] is not None else 0, r["dictionary"], r["table_key"]))
-    specs = {(r["dictionary"], r["table_key"]): spec_columns_from_dictionary(r["full_columns"]) for r in plan_rows}
-    keys = {(r["dictionary"], r["table_key"]): key_column_name(r["full_columns"]) for r in plan_rows}
-    jobs = []
-    for r in ok:
-        cols = specs[(r["dictionary"], r["table_key"])]
-        parents = {c["table"]: parent_key(specs.get((r["dictionary"], c["table"]), []), num_rows,
-                                          keys.get((r["dictionary"], c["table"])))
-                   for c in cols if c["kind"] == "reference"}
-        jobs.append({"spec_path": f"{r['dictionary']}/{r['table_key']}", "table": r["table_key"], "columns": cols,
-                     "num_rows": num_rows, "file_format": "parquet", "line_ending": "unix", "parents": parents,
-                     "output_path": f"{output_root}/{r['dictionary']}/{r['table_key']}",
-                     "dictionary": r["dictionary"], "table_key": r["table_key"], "level": r["level"]})
-    return jobs
+def _folder(name: str) -> Column:
+    """Names as one part of a path, whatever characters they hold."""
+    return F.replace(F.url_encode(name), F.lit("."), F.lit("%2E"))
+
+
+def write_dictionary_tables(plan: DataFrame, root: str, wordbank: WordBank, num_rows: int = DEFAULT_DICTIONARY_ROWS,
+                            seed=DEFAULT_SEED) -> DataFrame:
+    """Write each table of ``plan`` that can be generated as JSON lines under
+    ``<root>/<dictionary>/<table>.json``, parents before children and tables
+    on reference cycles last. Returns the tables that failed, with their ``problem``."""
+    ok = plan.filter("status = 'succeeded'")
+    refers_to = F.array_distinct(F.transform(F.filter("full_columns", lambda c: c["kind"] == "reference"), lambda c: c["ref_table"]))
+    wanted = ok.select("dictionary", F.col("table_key").alias("child"), F.explode(refers_to).alias("table_key"))
+    parents = (wanted.join(_parent_keys(ok, num_rows), ["dictionary", "table_key"])
+               .groupBy("dictionary", F.col("child").alias("table_key")).agg(F.array_agg(F.struct(F.col("table_key").alias("name"), "parent")).alias("parents")))
+    path = F.concat(F.lit(root.rstrip("/") + "/"), _folder("dictionary"), F.lit("/"), _folder("table_key"), F.lit(".json"))
+    tables = materialize(ok.join(parents, ["dictionary", "table_key"], "left").select(
+        "dictionary", "table_key", F.coalesce("level", F.lit(-1)).alias("level"), path.alias("id"), path.alias("path"), F.col("table_key").alias("name"),
+        F.lit(num_rows).cast("bigint").alias("num_rows"), F.lit("json").alias("file_format"), F.lit("unix").alias("line_ending"),
+        F.to_json(F.transform("full_columns", spec_column)).alias("columns"), "parents"), "dictionary-tables")
+    levels = sorted((r["level"] for r in tables.select("level").distinct().collect()), key=lambda n: (n < 0, n))
+    failed = [write_tables(tables.filter(F.col("level") == n), root, wordbank, seed).filter("problem IS NOT NULL") for n in levels]
+    out = tables.sparkSession.createDataFrame([], "id string, problem string")
+    for part in failed:
+        out = out.unionByName(part.select("id", "problem"))
+    return tables.join(out, "id").select("dictionary", "table_key", "problem")
+
+
+def _generated(spark: SparkSession, base_dir: str, root: str, num_rows: int, seed) -> DataFrame:
+    """The plan of all dictionary tables after they were written; those that failed say why."""
+    plan = materialize(dictionary_plan(_specs(spark, base_dir), num_rows), "dictionary-plan")
+    wordbank = WordBank.from_table(read_table(spark, base_dir, "wordbank"))
+    failed = write_dictionary_tables(plan, root, wordbank, num_rows, seed)
+    ok = (F.col("status") == "succeeded") & F.col("problem").isNull()
+    return materialize(plan.join(failed, ["dictionary", "table_key"], "left").select(
+        "dictionary", "table_key", "full_columns", F.when(ok, "succeeded").otherwise("failed").alias("status"),
+        F.when(ok, F.col("rows_written")).otherwise(F.lit(0)).cast("bigint").alias("rows_written"),
+        F.when(~ok, F.coalesce("error", "problem")).alias("error")), "dictionary-manifest")
 
 
 def generate_from_dictionary(spark: SparkSession, base_dir: str, num_rows: int = DEFAULT_DICTIONARY_ROWS,
                              output_root: str | None = None, seed=DEFAULT_SEED) -> DataFrame:
-    plan = materialize(dictionary_plan(_specs(spark, base_dir), num_rows), "dictionary-plan")
-    rows = plan.select("dictionary", "table_key", "full_columns", "level", "status").collect()
-    root = output_root or fresh_path(spark, "dictionary-tables")
-    wb = WordBank.from_table(read_table(spark, base_dir, "wordbank"))
-    # Tables are written level by level (tables on reference cycles last), so
-    # every parent is written before its children; a level's tables are
-    # written concurrently.
-    jobs = _table_jobs([r.asDict(recursive=True) for r in rows], num_rows, root)
-    outcomes = None
-    for level in sorted({j["level"] for j in jobs}, key=lambda v: (v is None, v or 0)):
-        batch = run_tables(spark, [j for j in jobs if j["level"] == level], wb, seed)
-        outcomes = batch if outcomes is None else outcomes.unionByName(batch)
-    if outcomes is None:
-        outcomes = run_tables(spark, [], wb, seed)
-    failed_writes = outcomes.filter(F.col("write_error").isNotNull()).select(
-        F.split("spec_path", "/", 2)[0].alias("dictionary"), F.split("spec_path", "/", 2)[1].alias("table_key"),
-        "write_error")
-    j = plan.join(failed_writes, ["dictionary", "table_key"], "left")
-    ok = (F.col("status") == "succeeded") & F.col("write_error").isNull()
-    return j.select("dictionary", "table_key", F.when(ok, "succeeded").otherwise("failed").alias("status"),
-                    F.when(ok, F.col("rows_written")).otherwise(F.lit(0)).cast("bigint").alias("rows_written"),
-                    F.when(ok, F.lit(None)).otherwise(F.coalesce("error", "write_error")).alias("error"))
+    """Every described table as a generated one; a manifest row for each."""
+    return _generated(spark, base_dir, output_root or fresh_path(spark, "dictionary-tables"), num_rows, seed).drop("full_columns")
 
 
 def reference_integrity_check(spark: SparkSession, base_dir: str, num_rows: int = DEFAULT_DICTIONARY_ROWS,
-                              seed=DEFAULT_SEED) -> DataFrame:
-    """Orphan and null counts of every reference column of the generated
-    dictionary tables whose parent also succeeded.
-
-    All reference columns are checked in one job: the child values of every
-    (table, column) are drawn side by side (table and column names are data
-    here, not constants), the parents' key values likewise, and one join on
-    (dictionary, parent, value) finds the values no parent row holds."""
-    from tablesmith.functions.draws import draw_text, hash_draw, uniform_draw
-
-    plan = dictionary_plan(_specs(spark, base_dir), num_rows)
-    ok = plan.filter(F.col("status") == "succeeded")
-    cols = ok.select("dictionary", "table_key", F.posexplode("full_columns").alias("__pos", "c"))
-    # The parent's key sequence: its first sequence column (start 1, step 1), else row numbers.
-    refs = (cols.filter(F.col("c.kind") == "reference")
-            .select("dictionary", F.col("table_key").alias("table_name"), F.col("c.column_name").alias("column_name"),
-                    F.col("c.ref_table").alias("parent"), F.col("c.null_fraction").alias("null_fraction"))
-            .join(ok.select("dictionary", F.col("table_key").alias("parent")), ["dictionary", "parent"], "left_semi"))
-    n = F.lit(num_rows)
-    start, step = KIND_DEFAULTS["sequence"]["start"], KIND_DEFAULTS["sequence"]["step"]
-    k = F.col("__k")
-    values = refs.withColumn("__k", F.explode(F.sequence(F.lit(0), F.lit(num_rows - 1)))) if num_rows > 0 else refs.withColumn("__k", F.lit(None).cast("bigint"))
-    text = draw_text(seed, F.col("table_name"), F.col("column_name"), k)
-    is_null = (F.col("null_fraction") > 0) & (uniform_draw(draw_text(seed, F.col("table_name"), F.col("column_name"), k, "null"))
-                                              < F.col("null_fraction"))
-    v = F.when(is_null, F.lit(None).cast("bigint")).otherwise(F.lit(start) + (hash_draw(text) % n) * F.lit(step))
-    child = values.filter(F.col("__k").isNotNull()).select("dictionary", "table_name", "column_name", "parent", v.alias("__v"))
-    has_seq = (cols.filter(F.col("c.kind") == "sequence").select("dictionary", F.col("table_key").alias("parent")).distinct())
-    parents = refs.select("dictionary", "parent").distinct().join(has_seq, ["dictionary", "parent"], "left_semi")
-    keys = (parents.withColumn("__i", F.explode(F.sequence(F.lit(0), F.lit(max(num_rows - 1, 0)))))
-            .filter(F.lit(num_rows > 0))
-            .select("dictionary", "parent", (F.lit(start) + F.col("__i") * F.lit(step)).cast("bigint").alias("__v"),
-                    F.lit(True).alias("__hit")))
-    seq_keys = (ok.select("dictionary", F.col("table_key").alias("parent"),
-                          F.filter("full_columns", lambda c: c["is_key"]).alias("__k"))
-                .filter(F.coalesce(F.element_at(F.col("__k"), 1)["kind"] == "sequence", F.lit(True)))
-                .select("dictionary", "parent"))
-    child = child.join(seq_keys, ["dictionary", "parent"], "left_semi")
-    j = child.join(keys, ["dictionary", "parent", "__v"], "left")
-    out = j.groupBy("dictionary", "table_name", "column_name").agg(
-        F.count_if(F.col("__v").isNotNull() & F.col("__hit").isNull()).alias("orphans"),
-        F.count_if(F.col("__v").isNull()).alias("nulls"))
-    seq_refs = refs.join(seq_keys, ["dictionary", "parent"], "left_semi")
-    result = seq_refs.select("dictionary", "table_name", "column_name").distinct().join(
-        out, ["dictionary", "table_name", "column_name"], "left").select(
-        "dictionary", "table_name", "column_name", F.coalesce("orphans", F.lit(0)).cast("bigint").alias("orphans"),
-        F.coalesce("nulls", F.lit(0)).cast("bigint").alias("nulls"))
-    # References to tables keyed by another kind (uuid, text, ...): the few
-    # such columns are generated table by table from the parent's key column.
-    other = refs.join(seq_keys, ["dictionary", "parent"], "left_anti").collect()
-    if other:
-        rows = {(r["dictionary"], r["table_key"]): r.asDict(recursive=True)["full_columns"] for r in
-                ok.select("dictionary", "table_key", "full_columns").collect()}
-        wb = WordBank.from_table(read_table(spark, base_dir, "wordbank"))
-        for r in other:
-            pcols_raw = rows[(r["dictionary"], r["parent"])]
-            pcols = spec_columns_from_dictionary(pcols_raw)
-            kname = key_column_name(pcols_raw)
-            ccols = [c for c in spec_columns_from_dictionary(rows[(r["dictionary"], r["table_name"])])
-                     if c["name"] == r["column_name"]]
-            pk = parent_key(pcols, num_rows, kname)
-            child_df = generate_table(spark, ccols, num_rows, r["table_name"], seed, wb, {r["parent"]: pk})
-            key_col = pk[1] if len(pk) == 2 else None
-            if key_col is None:
-                parent_df = spark.range(0, num_rows).select((F.col("id") + 1).alias("__key"))
-            else:
-                parent_df = generate_table(spark, [key_col], num_rows, r["parent"], seed, wb).withColumnRenamed(key_col["name"], "__key")
-            one = reference_orphans(child_df, r["column_name"], parent_df, "__key").select(
-                F.lit(r["dictionary"]).alias("dictionary"), F.lit(r["table_name"]).alias("table_name"),
-                F.lit(r["column_name"]).alias("column_name"), "orphans", "nulls")
-            result = result.unionByName(one)
-    return result
+                              output_root: str | None = None, seed=DEFAULT_SEED) -> DataFrame:
+    """Orphan and null counts of every reference column between generated
+    dictionary tables, read from the written files."""
+    root = output_root or fresh_path(spark, "dictionary-tables")
+    return written_references(_generated(spark, base_dir, root, num_rows, seed), root)
+
+
+def written_references(manifest: DataFrame, root: str) -> DataFrame:
+    """Check the tables under ``root`` that ``manifest`` lists as succeeded:
+    for each reference column, how many values are null, and how many are no
+    key of the parent table."""
+    columns = manifest.filter("status = 'succeeded'").select("dictionary", "table_key", F.explode("full_columns").alias("c"))
+    keys = columns.filter("c.is_key").groupBy("dictionary", "table_key").agg(F.first("c.column_name").alias("column_name"))
+    references = columns.filter("c.kind = 'reference'").select("dictionary", "table_key", "c.column_name", F.col("c.ref_table").alias("parent"))
+    references = references.join(keys.select("dictionary", F.col("table_key").alias("parent")), ["dictionary", "parent"], "left_semi")
+    # File names are given as in a URL, and the folders are encoded names.
+    parts = F.split(F.url_decode(F.col("_metadata.file_path")), "/")
+    name = lambda at: F.url_decode(F.element_at(parts, at))
+    rows = manifest.sparkSession.read.text(f"{root.rstrip('/')}/*/*.json").select(
+        name(-3).alias("dictionary"), F.regexp_replace(name(-2), r"\.json$", "").alias("table_key"), "value")
+    return count_orphans(json_cells(rows, ["dictionary", "table_key"]), references, keys)

@@ -66,3 +66,28 @@ def reference_orphans(child: DataFrame, column: str, parent: DataFrame, parent_k
     j = child.select(F.col(column).alias("__v")).join(keys, "__v", "left")
     return j.agg(F.count_if(F.col("__v").isNotNull() & F.col("__hit").isNull()).alias("orphans"),
                  F.count_if(F.col("__v").isNull()).alias("nulls"))
+
+
+def json_cells(df: DataFrame, keep: list) -> DataFrame:
+    """``keep`` and a row for each field of the JSON objects in column
+    ``value``: ``column_name`` and ``cell``, its text or null."""
+    return df.select(*keep, F.explode(F.from_json("value", "map<string,string>")).alias("column_name", "cell"))
+
+
+def count_orphans(cells: DataFrame, references: DataFrame, keys: DataFrame) -> DataFrame:
+    """For each column of ``references`` (``dictionary``, ``table_key``,
+    ``column_name``, ``parent``), how many of its ``cells`` are null, and how
+    many are no value of the parent's column in ``keys``.
+
+    Equal values are counted before they are compared, so a parent row that
+    very many rows refer to is looked up once."""
+    table = ["dictionary", "table_key", "column_name"]
+    used = cells.join(references, table).groupBy(*table, "parent", "cell").agg(F.count("*").alias("n"))
+    known = cells.join(keys, table).filter("cell IS NOT NULL").select(
+        "dictionary", F.col("table_key").alias("parent"), "cell").distinct().withColumn("known", F.lit(True))
+    found = used.join(known, ["dictionary", "parent", "cell"], "left").groupBy(*table).agg(
+        F.sum(F.when(F.col("cell").isNotNull() & F.col("known").isNull(), F.col("n"))).alias("orphans"),
+        F.sum(F.when(F.col("cell").isNull(), F.col("n"))).alias("nulls"))
+    return references.join(found, table, "left").select(
+        "dictionary", F.col("table_key").alias("table_name"), "column_name",
+        F.coalesce("orphans", F.lit(0)).cast("bigint").alias("orphans"), F.coalesce("nulls", F.lit(0)).cast("bigint").alias("nulls"))

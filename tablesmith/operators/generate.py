@@ -6,11 +6,8 @@ and one projection of hash-driven expressions fills the columns. There is no
 shuffle: each partition produces its own rows independently, and a retried
 task reproduces exactly the same rows.
 
-Word kinds look words up in the word bank. A bank whose row count is within
-``WORDBANK_INLINE_ROWS`` (checked first) is shipped to the executors inside
-the plan as one literal array per list, so a lookup is an array access in
-generated code; a larger bank is joined instead (broadcast when its size
-allows, a shuffle join beyond that).
+Word kinds join the word bank by position. Spark broadcasts the bank or
+shuffles, by its size.
 """
 
 from __future__ import annotations
@@ -18,24 +15,15 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesmith.functions.kinds import plan_column
+from tablesmith.functions.kinds import ColumnPlanner, KindPlan
 
 # Rows generated per partition: small enough for a task to finish quickly,
 # large enough to keep scheduling overhead negligible.
 ROWS_PER_PARTITION = 2_000_000
 
-# Largest word bank (rows) shipped inside the plan as literal arrays.
-WORDBANK_INLINE_ROWS = 20_000
-
-# Largest word bank (rows) that is broadcast to the executors.
-WORDBANK_BROADCAST_ROWS = 1_000_000
-
-# Separator of the inlined word lists (a control character no word holds).
-WORD_SEPARATOR = "\u0001"
-
 # Seed used when the caller gives none.
 DEFAULT_SEED = 42
 
@@ -50,79 +38,39 @@ class WordBank:
 
     words: DataFrame
     counts: dict
-    broadcastable: bool
-    arrays: dict | None = None
 
     @classmethod
     def from_table(cls, wordbank: DataFrame) -> "WordBank":
-        words = wordbank.select("list_name", "position", "word").dropDuplicates(["list_name", "position"])
+        words = wordbank.select("list_name", F.col("position").cast("bigint").alias("position"), "word")
         # One small row per list: the sizes are scalars, not data.
         counts = {r["list_name"]: int(r["n"]) for r in wordbank.groupBy("list_name").agg(F.count("*").alias("n")).collect()}
-        total = sum(counts.values())
-        arrays = None
-        if total <= WORDBANK_INLINE_ROWS:
-            # Size checked above: the lists are a bounded lookup table.
-            arrays = {}
-            for r in words.collect():
-                arrays.setdefault(r["list_name"], {})[int(r["position"])] = r["word"]
-            arrays = {k: [v.get(i) for i in range(1, max(v) + 1)] for k, v in arrays.items() if v}
-        return cls(words, counts, total <= WORDBANK_BROADCAST_ROWS, arrays)
-
-    def list_sql(self) -> dict | None:
-        """SQL array literals of the inlined lists (split once by constant
-        folding), or None when the bank is too large to inline."""
-        if self.arrays is None:
-            return None
-        out = {}
-        for name, values in self.arrays.items():
-            if values and not any(v is None or WORD_SEPARATOR in v for v in values):
-                hexed = WORD_SEPARATOR.join(values).encode("utf-8").hex()
-                out[name] = f"split(decode(unhex('{hexed}'), 'UTF-8'), char(1))"
-        return out
-
-    def lookup(self, list_name: str, position: Column) -> Column | None:
-        """The word at ``position`` as an in-plan array access, or None when
-        the bank is too large to inline."""
-        if self.arrays is None:
-            return None
-        values = self.arrays.get(list_name) or []
-        if not values or any(v is None or WORD_SEPARATOR in v for v in values):
-            return None
-        # One string literal split once: constant folding turns it into a
-        # single array literal in the plan.
-        arr = F.split(F.lit(WORD_SEPARATOR.join(values)), WORD_SEPARATOR)
-        return F.try_element_at(arr, position.cast("int"))
-
-    def list_frame(self, list_name: str, slot: str) -> DataFrame:
-        df = self.words.filter(F.col("list_name") == list_name).select(
-            F.col("position").cast("bigint").alias(slot), F.col("word").alias(slot + "_word"))
-        return F.broadcast(df) if self.broadcastable else df
+        return cls(words, counts)
+
+
+def project_columns(df: DataFrame, keep: list, plans: list[KindPlan], wordbank: WordBank | None) -> DataFrame:
+    """``keep`` and one column for each plan, with the words they need looked up."""
+    draws = [w for p in plans for w in p.words]
+    if draws and wordbank is None:
+        raise ValueError("names, emails and words need a word bank")
+    out = df.select("*", *[F.expr(w.sql).alias(w.slot) for w in draws]) if draws else df
+    for w in draws:
+        words = wordbank.words.filter(F.col("list_name") == w.list_name).select(
+            F.col("position").alias(w.slot), F.col("word").alias(w.slot + "_word"))
+        out = out.join(words, w.slot, "left")
+    return out.select(*keep, *[F.expr(p.sql).alias(p.name) for p in plans])
 
 
 def generate_columns(df: DataFrame, key: str, table: str, columns: list, seed=DEFAULT_SEED,
                      wordbank: WordBank | None = None, parents: dict | None = None,
-                     keep: list | None = None) -> DataFrame:
+                     keep: list | None = None, draw: str = "md5") -> DataFrame:
     """Add one generated column per declared column, keyed on ``df[key]``.
 
     ``keep`` lists input columns to carry through (default: the key).
-    """
-    keep = [key] if keep is None else keep
-    k = f"`{key}`"
-    counts = wordbank.counts if wordbank else {}
-    lists = wordbank.list_sql() if wordbank else None
-    plans = [plan_column(c, k, table, seed, counts, parents, word_lists=lists) for c in columns]
-    slots = [(s, e) for p in plans for s, e in p.positions.items()]
-    out = df.select(*[F.col(c) for c in df.columns], *[e.alias(s) for s, e in slots]) if slots else df
-    for p in plans:
-        for w in p.words:
-            if wordbank is None:
-                raise ValueError(f"column {p.name!r} needs a word bank")
-            inline = wordbank.lookup(w.list_name, F.col(w.slot))
-            if inline is not None:
-                out = out.withColumn(w.slot + "_word", inline)
-            else:
-                out = out.join(wordbank.list_frame(w.list_name, w.slot), on=w.slot, how="left")
-    return out.select(*[F.col(c) for c in keep], *[p.value.alias(p.name) for p in plans])
+    ``draw`` is ``md5``, whose values any database can repeat, or
+    ``xxhash64``, which is several times as fast."""
+    planner = ColumnPlanner(seed, draw, wordbank.counts if wordbank else {})
+    plans = [planner.plan(c, f"`{key}`", table, parents, f"{i}_") for i, c in enumerate(columns)]
+    return project_columns(df, [F.col(f"`{c}`") for c in ([key] if keep is None else keep)], plans, wordbank)
 
 
 def partitions_for(num_rows: int) -> int:
@@ -131,31 +79,23 @@ def partitions_for(num_rows: int) -> int:
 
 def generate_table(spark: SparkSession, columns: list, num_rows: int, table: str, seed=DEFAULT_SEED,
                    wordbank: WordBank | None = None, parents: dict | None = None,
-                   partitions: int | None = None) -> DataFrame:
+                   partitions: int | None = None, draw: str = "md5") -> DataFrame:
     """Generate ``num_rows`` rows of a table with row keys 0..num_rows-1."""
     if num_rows < 0:
         raise ValueError("num_rows must be >= 0")
     keys = spark.range(0, num_rows, 1, partitions or partitions_for(num_rows)).withColumnRenamed("id", "__k")
-    out = generate_columns(keys, "__k", table, columns, seed, wordbank, parents, keep=[])
-    return out
-
-
-def parent_key(columns: list, num_rows: int, key_name: str | None = None) -> tuple:
-    """What a reference to this table draws from: its key column ``key_name``
-    when given and not a sequence, else its key sequence."""
-    if key_name is not None:
-        for c in columns:
-            if isinstance(c, dict) and c.get("name") == key_name and c.get("kind") not in ("sequence", "reference"):
-                return (num_rows, c)
-    return key_sequence(columns, num_rows)
-
-
-def key_sequence(columns: list, num_rows: int) -> tuple:
-    """``(num_rows, start, step)`` of a table's first sequence column, used by
-    reference columns of child tables; row numbers from 1 when it has none."""
-    for c in columns:
-        if isinstance(c, dict) and c.get("kind") == "sequence":
-            start = c.get("start", 1)
-            step = c.get("step", 1)
-            return (num_rows, int(1 if start is None else start), int(1 if step is None else step))
-    return (num_rows, 1, 1)
+    return generate_columns(keys, "__k", table, columns, seed, wordbank, parents, keep=[], draw=draw)
+
+
+def parent_key(columns: list, num_rows: int, key_name: str, parent: dict | None = None) -> dict:
+    """What references to a table draw from: its column ``key_name``. If that
+    is itself a reference, ``parent`` is what it draws from."""
+    key = next((c for c in columns if c["name"] == key_name), None)
+    return {"rows": num_rows, "key": key, "parent": parent}
+
+
+def key_sequence(columns: list, num_rows: int) -> dict:
+    """What references to a table draw from when its key is not named: its
+    first sequence without nulls. Without one, references are null."""
+    keys = (c for c in columns if c.get("kind") == "sequence" and not c.get("null_fraction"))
+    return {"rows": num_rows, "key": next(keys, None), "parent": None}
