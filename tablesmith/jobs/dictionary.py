@@ -3,15 +3,19 @@ reference graphs and dictionary-driven generation over ``dictionary_entries``.""
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablesmith.jobs.specs import SpecSet
 from tablesmith.operators import dictionary as D
 from tablesmith.operators import graph as G
 from tablesmith.operators.checks import count_orphans, json_cells
 from tablesmith.operators.generate import DEFAULT_SEED, WordBank
 from tablesmith.plans.write_tables import write_tables
 from tablesmith.session import fresh_path, materialize, read_table
+from tablesmith.sinks.files import write_text_files
 from tablesmith.sinks.stores import AppendOnlyTable, VersionedTable
 
 # Row count of each table generated from a dictionary, unless given.
@@ -100,14 +104,14 @@ def spec_column(column: Column) -> Column:
     """The spec of one dictionary column: its kind with default parameters."""
     kind = column["kind"]
 
-    def parameter(name: str, kind_of_value: str) -> Column:
-        defaults = [F.when(kind == k, F.lit(p[name])) for k, p in KIND_DEFAULTS.items() if name in p]
-        return F.coalesce(*[d.cast(kind_of_value) for d in defaults]).alias(name)
+    def parameter(name: str) -> Column:
+        defaults = [F.when(kind == k, F.lit(json.dumps(p[name]))) for k, p in KIND_DEFAULTS.items() if name in p]
+        return F.parse_json(F.coalesce(*defaults)).alias(name)
 
     return F.struct(
         column["column_name"].alias("name"), kind.alias("kind"), F.nullif(column["null_fraction"], F.lit(0.0)).alias("null_fraction"),
         F.when(kind == "choice", column["allowed_values"]).alias("values"), F.when(kind == "reference", column["ref_table"]).alias("table"),
-        *[parameter(name, t) for name, t in {"min": "string", "max": "string", "scale": "int", "count": "int"}.items()])
+        *map(parameter, ("min", "max", "scale", "count", "start", "step")))
 
 
 def _parent_keys(tables: DataFrame, num_rows: int) -> DataFrame:
@@ -194,6 +198,36 @@ def generate_from_dictionary(spark: SparkSession, base_dir: str, num_rows: int =
     return _generated(spark, base_dir, output_root or fresh_path(spark, "dictionary-tables"), num_rows, seed).drop("full_columns")
 
 
+def dictionary_spec_files(spark: SparkSession, base_dir: str, num_rows: int = DEFAULT_DICTIONARY_ROWS,
+                          folder: str | None = None) -> DataFrame:
+    """Write a spec file for each table that can be generated, in one folder
+    for each dictionary, and read the files back: a row for each column.
+
+    The files are specs to edit and run. A table gets none if its spec would
+    not be valid, nor do tables that refer to it."""
+    plan = dictionary_plan(_specs(spark, base_dir), num_rows).filter("status = 'succeeded'")
+    body = F.struct(F.col("table_key").alias("name"), F.lit(num_rows).alias("num_rows"), F.transform("full_columns", spec_column).alias("columns"))
+    path = F.concat(_folder("dictionary"), F.lit("/"), F.regexp_replace(_folder("table_key"), "^_", "%5F"), F.lit(".json"))
+    files = plan.select(F.xxhash64("dictionary", "table_key").alias("file_id"), path.alias("path"), F.to_json(body, {"pretty": "true"}).alias("body"),
+                        F.lit(None).cast("timestamp").alias("modified_at"))
+    files, bad = materialize(files, "dictionary-spec-files"), True
+    while bad:
+        # Without the invalid specs, those that refer to them are invalid in the next round.
+        issues = materialize(SpecSet(files).issues.select(F.col("spec_path").alias("path")).distinct(), "invalid-specs")
+        bad = not issues.isEmpty()
+        files = files.join(issues, "path", "left_anti")
+    folder = folder or fresh_path(spark, "dictionary-specs")
+    write_text_files(files, folder)
+    text = spark.read.text(f"{folder.rstrip('/')}/*/*.json", wholetext=True)
+    spec = F.from_json("value", "name string, columns array<struct<name:string,kind:string,table:string,values:array<string>,null_fraction:double>>")
+    # File names are given as in a URL, and the folders are encoded names.
+    dictionary = F.url_decode(F.element_at(F.split(F.url_decode(F.col("_metadata.file_path")), "/"), -2))
+    read = text.select(dictionary.alias("dictionary"), spec.alias("spec"))
+    return read.select("dictionary", F.col("spec.name").alias("table_key"), F.posexplode("spec.columns").alias("at", "c")).select(
+        "dictionary", "table_key", (F.col("at") + 1).alias("position"), F.col("c.name").alias("column_name"), "c.kind",
+        F.col("c.table").alias("ref_table"), "c.values", F.coalesce("c.null_fraction", F.lit(0.0)).alias("null_fraction"))
+
+
 def reference_integrity_check(spark: SparkSession, base_dir: str, num_rows: int = DEFAULT_DICTIONARY_ROWS,
                               output_root: str | None = None, seed=DEFAULT_SEED) -> DataFrame:
     """Orphan and null counts of every reference column between generated

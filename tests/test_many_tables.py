@@ -152,3 +152,25 @@ def test_written_dictionary_tables_have_no_orphans_and_planted_ones_are_counted(
     (folder / "part-planted.json").write_text('{"key": 900, "of teams": 1000000, "of people": null}\n{"key": 901, "of teams": 1000000, "of people": "x"}\n')
     found = {r["column_name"]: (r["orphans"], r["nulls"]) for r in jobs.written_references(plan, root).filter("table_name = 'notes'").collect()}
     assert found["of teams"] == (2, 0) and found["of people"] == (1, 1) and found["of leads"] == (0, 0)
+
+
+def test_spec_files_from_a_dictionary_can_be_run(spark, tmp_path):
+    # A made-up dictionary with names that no spec may have, and a table that refers to one of them.
+    schema = ("dictionary string, table_name string, ordinal int, column_name string, data_type string, required boolean, "
+              "is_key boolean, allowed_values array<string>, references_table string, description string, revised_at timestamp")
+    when = dt.datetime(2026, 1, 1)
+    rows = [("shop 1", t, 1, "id", "bigint", True, True, None, None, None, when) for t in ("users", "a/b", "_notes", "child", "grandchild")]
+    rows += [("shop 1", "users", 2, "größe", "string", False, False, ["S ", "\"L\""], None, None, when),
+             ("shop 1", "_notes", 2, "user", "int", True, False, None, "Users", None, when),
+             ("shop 1", "_notes", 3, "day", "date", True, False, None, None, None, when),
+             ("shop 1", "child", 2, "of", "int", True, False, None, "a/b", None, when),
+             ("shop 1", "grandchild", 2, "of", "int", True, False, None, "child", None, when)]
+    spark.createDataFrame(rows + rows, schema).write.parquet(str(tmp_path / "dictionary_entries.parquet"))
+    found = jobs.dictionary_spec_files(spark, str(tmp_path), folder=str(tmp_path / "specs")).collect()
+    assert sorted((r["dictionary"], r["table_key"], r["position"]) for r in found) == [
+        ("shop 1", "_notes", 1), ("shop 1", "_notes", 2), ("shop 1", "_notes", 3), ("shop 1", "users", 1), ("shop 1", "users", 2)]
+    assert {(r["table_key"], r["column_name"]): r["values"] for r in found if r["values"]} == {("users", "größe"): ["S ", "\"L\""]}
+    assert {(r["table_key"], r["ref_table"]) for r in found if r["kind"] == "reference"} == {("_notes", "users")}
+    [folder] = (tmp_path / "specs").iterdir()
+    manifest = generate_from_path(spark, str(folder), str(tmp_path / "out"), run_id="r").collect()
+    assert {(r["name"], r["status"], r["rows_written"]) for r in manifest} == {("users", "succeeded", 100), ("_notes", "succeeded", 100)}
