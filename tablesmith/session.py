@@ -5,9 +5,15 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: Paths that the innermost :func:`intermediate_tables` removes.
+_intermediate: ContextVar[list[str] | None] = ContextVar("intermediate", default=None)
+
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read the Parquet table ``<base_dir>/<name>.parquet``."""
@@ -37,12 +43,34 @@ def fresh_path(spark: SparkSession, label: str) -> str:
     return os.path.join(state_root(spark), f"{label}-{uuid.uuid4().hex[:12]}")
 
 
-def materialize(df: DataFrame, label: str, fmt: str = "parquet") -> DataFrame:
+def materialize(df: DataFrame, label: str, fmt: str = "parquet", keep: bool = False) -> DataFrame:
     """Write ``df`` as a table under the shared state folder and read it back.
 
     Downstream work then starts from the stored table (short lineage, and it
-    survives executor loss) instead of recomputing the plan."""
+    survives executor loss) instead of recomputing the plan. Within
+    :func:`intermediate_tables` the table lasts as long as that block, or
+    longer with ``keep``."""
     spark = df.sparkSession
     path = fresh_path(spark, label)
+    made = _intermediate.get()
+    if made is not None and not keep:
+        made.append(path)
     df.write.mode("errorifexists").format(fmt).save(path)
     return spark.read.format(fmt).load(path)
+
+
+@contextmanager
+def intermediate_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove what :func:`materialize` stores within the block when it ends.
+
+    A result that outlives the block must be stored with ``keep``, since it
+    would otherwise still read the removed tables."""
+    made: list[str] = []
+    token = _intermediate.set(made)
+    try:
+        yield
+    finally:
+        _intermediate.reset(token)
+        for path in made:
+            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
