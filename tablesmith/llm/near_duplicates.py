@@ -7,7 +7,8 @@ probability equal to their (weighted) Jaccard similarity. Few darts are
 thrown for a text of any length. Texts that agree on a whole band are
 compared with a leader of the band: first by signature, which rules out most
 chance meetings, then exactly. The links form groups. In bands that still hold
-several groups, every text is compared with those of all other groups.
+several groups, every text is compared with those of all other groups, again
+by signature first, so that few shingle sets have to travel.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablesmith.session import materialize
+from tablesmith.session import intermediate_tables, materialize
 
 SHINGLE = 5
 BANDS, ROWS = 30, 5
@@ -100,7 +101,8 @@ def band_keys(signatures: np.ndarray, bands: int, rows: int) -> np.ndarray:
 
 def text_bands(docs: DataFrame, weighted: bool, bands: int, rows: int) -> DataFrame:
     """``id``, ``digest`` of the text, its band ``keys`` and ``marks``, a byte
-    for each coordinate; none for texts without words."""
+    for each coordinate; none for texts without words. ``size`` counts its
+    distinct shingles."""
 
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -118,11 +120,17 @@ def text_bands(docs: DataFrame, weighted: bool, bands: int, rows: int) -> DataFr
                 offsets = np.concatenate([[0], np.cumsum((sizes > 0) * bands)]).astype(np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys.ravel()))
                 bytes_ = pa.array([next(marks).tobytes() if n else b"" for n in sizes], pa.binary())
-                yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), lists, bytes_], ["id", "digest", "keys", "marks"])
+                yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), lists, bytes_, pa.array(sizes)], ["id", "digest", "keys", "marks", "size"])
 
     kind = docs.schema["id"].dataType.simpleString()
     rows_ = docs.select("id", F.unhex(F.sha2("text", 256)).alias("digest"), "text")
-    return rows_.mapInArrow(signed, f"id {kind}, digest binary, keys array<bigint>, marks binary")
+    return rows_.mapInArrow(signed, f"id {kind}, digest binary, keys array<bigint>, marks binary, size bigint")
+
+
+def shared_bands(signed: DataFrame) -> DataFrame:
+    """``id`` and ``key`` of the bands that several texts have. Most bands belong to one text alone."""
+    bands = signed.select("id", F.explode("keys").alias("key"))
+    return bands.join(bands.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key"), "key", "left_semi").select("id", "key")
 
 
 def candidate_pairs(bands: DataFrame) -> DataFrame:
@@ -136,20 +144,25 @@ def candidate_pairs(bands: DataFrame) -> DataFrame:
     return pairs.select(F.least("id", "lead").alias("a"), F.greatest("id", "lead").alias("b")).distinct()
 
 
+def least_agreement(similarity: float, coordinates: int) -> float:
+    """The share of coordinates in which similar texts agree at least."""
+    return similarity - MARGIN * np.sqrt(similarity * (1 - similarity) / coordinates)
+
+
 def likely_pairs(pairs: DataFrame, signed: DataFrame, similarity: float) -> DataFrame:
-    """The ``pairs`` whose ``marks`` agree about as often as those of similar texts."""
+    """The ``pairs`` whose ``marks`` agree about as often as those of similar texts, and whose sizes allow it."""
     kind = signed.schema["id"].dataType.simpleString()
 
     def agreeing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             x, y = (np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint8).reshape(len(batch), -1) for k in (2, 3))
-            least = similarity - MARGIN * np.sqrt(similarity * (1 - similarity) / x.shape[1])
-            near = (x == y).mean(axis=1) >= least
+            near = (x == y).mean(axis=1) >= least_agreement(similarity, x.shape[1])
             yield pa.RecordBatch.from_arrays(batch.columns[:2], ["a", "b"]).filter(pa.array(near))
 
     for end, marks in (("a", "x"), ("b", "y")):
-        pairs = pairs.join(signed.select(F.col("id").alias(end), F.col("marks").alias(marks)), end)
-    return pairs.select("a", "b", "x", "y").mapInArrow(agreeing, f"a {kind}, b {kind}")
+        pairs = pairs.join(signed.select(F.col("id").alias(end), F.col("marks").alias(marks), F.col("size").alias(f"{marks}_size")), end)
+    alike = F.least("x_size", "y_size") >= similarity * F.greatest("x_size", "y_size") - 1e-9
+    return pairs.filter(alike).select("a", "b", "x", "y").mapInArrow(agreeing, f"a {kind}, b {kind}")
 
 
 def mixed_bands(bands: DataFrame, groups: DataFrame) -> DataFrame:
@@ -162,12 +175,12 @@ def mixed_bands(bands: DataFrame, groups: DataFrame) -> DataFrame:
     return grouped.join(mixed.filter("low != high and n > 2").select("key"), "key", "left_semi").select("id", "key", "group")
 
 
-def band_blocks(mixed: DataFrame, sets: DataFrame) -> DataFrame:
+def band_blocks(mixed: DataFrame, signed: DataFrame) -> DataFrame:
     """``mixed`` with ``x`` and ``y``, two blocks of the band that are compared, once for each such pair with the text.
 
     Large bands are cut into blocks, so that each pair of blocks fits one task. Every two texts of different
     groups meet in a pair; blocks of one large group are not compared with each other."""
-    room = sets.select("id", F.greatest(F.lit(1 / BLOCK_TEXTS), F.length("own") / BLOCK_BYTES).alias("room"))
+    room = signed.select("id", F.greatest(F.lit(1 / BLOCK_TEXTS), F.col("size") * 8 / BLOCK_BYTES).alias("room"))
     rooms = mixed.join(room, "id").groupBy("key", "group").agg(F.sum("room").alias("room"))
     small = rooms.filter("room <= 1").groupBy("key").agg(F.ceil(F.sum("room") - 1e-6).alias("parts"))
     large = rooms.filter("room > 1").select("key", "group", F.ceil("room").alias("own_parts"))
@@ -181,6 +194,35 @@ def band_blocks(mixed: DataFrame, sets: DataFrame) -> DataFrame:
     return met.select("id", "key", "group", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"))
 
 
+def likely_members(blocks: DataFrame, signed: DataFrame, similarity: float) -> DataFrame:
+    """The rows of ``blocks`` whose text may be similar to one of another group there, by ``marks`` and ``size``."""
+
+    def likely(block: pa.Table) -> pa.Table:
+        marks = np.frombuffer(b"".join(block["marks"].to_pylist()), np.uint8).reshape(len(block), -1)
+        sizes, groups = block["size"].to_numpy(), block["group"].dictionary_encode().combine_chunks().indices.to_numpy()
+        agree = np.zeros((len(block), len(block)), np.uint16)
+        for mark in np.ascontiguousarray(marks.T):
+            agree += mark[:, None] == mark
+        near = agree >= least_agreement(similarity, marks.shape[1]) * marks.shape[1]
+        near &= sizes[:, None] >= similarity * sizes - 1e-9
+        near &= groups[:, None] != groups
+        return block.select(["id", "key", "x", "y"]).filter(pa.array(near.any(axis=0) | near.any(axis=1)))
+
+    rows = blocks.join(signed.select("id", "marks", "size"), "id")
+    return rows.groupBy("key", "x", "y").applyInArrow(likely, blocks.select("id", "key", "x", "y").schema)
+
+
+def packed(elements: np.ndarray) -> bytes:
+    """Sorted integers byte by byte, highest first: these repeat and compress well."""
+    return elements.astype(">u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpacked(elements: pa.BinaryScalar) -> np.ndarray:
+    """The integers that :func:`packed` stored."""
+    planes = np.frombuffer(elements.as_buffer(), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).view(">u8").ravel().astype(np.uint64)
+
+
 def shared_shingles(sets: list[np.ndarray]) -> np.ndarray:
     """How many elements each two of the ``sets`` share."""
     owner = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
@@ -201,14 +243,14 @@ def shared_shingles(sets: list[np.ndarray]) -> np.ndarray:
     return shared
 
 
-def missed_links(mixed: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """Links (a, b) that connect all similar texts of different groups in each band of ``mixed``.
+def missed_links(blocks: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Links (a, b) that connect all similar texts in each pair of blocks.
 
     ``sets`` has ``id`` and ``own``, the shingle set. A text gets at most one link for each pair of blocks."""
     kind = sets.schema["id"].dataType.simpleString()
 
     def linked(block: pa.Table) -> pa.Table:
-        shared = shared_shingles([np.frombuffer(v.as_buffer(), np.uint64) for v in block["own"]])
+        shared = shared_shingles([unpacked(v) for v in block["own"]])
         sizes = shared.diagonal().astype(float)
         near = shared >= similarity * (sizes[:, None] + sizes - shared) - 1e-9
         left, first, then = np.ones(len(sizes), bool), [], []
@@ -223,8 +265,7 @@ def missed_links(mixed: DataFrame, sets: DataFrame, similarity: float) -> DataFr
         ends = [block["id"].take(pa.array(x, pa.int64())) for x in (first, then)]
         return pa.table(ends, ["a", "b"])
 
-    rows = band_blocks(mixed, sets).join(sets, "id")
-    return rows.groupBy("key", "x", "y").applyInArrow(linked, f"a {kind}, b {kind}").distinct()
+    return blocks.join(sets, "id").groupBy("key", "x", "y").applyInArrow(linked, f"a {kind}, b {kind}").distinct()
 
 
 def merged_groups(groups: DataFrame, links: DataFrame) -> DataFrame:
@@ -237,12 +278,12 @@ def merged_groups(groups: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def shingle_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``id`` and ``own``, the hashes of its distinct shingles, of the texts in ``ids``."""
+    """``id`` and ``own``, the :func:`packed` hashes of its distinct shingles, of the texts in ``ids``."""
     kind = docs.schema["id"].dataType.simpleString()
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [np.unique((shingles(t.as_py())[0] >> np.uint64(24))).tobytes() for t in batch.column(1)]
+            sets = [packed(np.unique(shingles(t.as_py())[0] >> np.uint64(24))) for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["id", "own"])
 
     return materialize(docs.join(ids, "id", "left_semi").select("id", "text").mapInArrow(hashed, f"id {kind}, own binary"), "shingle-sets")
@@ -256,8 +297,7 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataF
         for batch in batches:
             near = []
             for x, y in zip(batch.column(2), batch.column(3), strict=True):
-                x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
-                both = np.concatenate([x, y])
+                both = np.concatenate([unpacked(x), unpacked(y)])
                 both.sort(kind="stable")
                 shared = int((both[1:] == both[:-1]).sum())
                 near.append(shared >= similarity * (len(both) - shared) - 1e-9)
@@ -304,23 +344,31 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Rows whose id is null are left out; repeated ids give one row.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text")).filter("id is not null")
+    with intermediate_tables(docs.sparkSession):
+        out = materialize(text_classes(texts, similarity, weighted, bands, rows), "text-classes", keep=True)
+    sizes = out.groupBy("class_id").agg(F.count("*").alias("class_size"))
+    return out.join(sizes, "class_id").select(F.col("id").alias(id_col), "class_id", "class_size")
+
+
+def text_classes(texts: DataFrame, similarity: float, weighted: bool, bands: int, rows: int) -> DataFrame:
+    """``id`` and ``class_id``, the smallest id of its group, of all ``texts`` (``id``, ``text`` as bytes)."""
     signed = materialize(text_bands(texts, weighted, bands, rows), "text-bands")
     # Equal texts share one representative, which alone looks for near copies.
     copies = signed.filter(F.size("keys") > 0).groupBy("digest").agg(F.min("id").alias("rep"))
     members = materialize(signed.select("id", "digest").join(copies, "digest", "left").groupBy("id").agg(
         F.min(F.coalesce("rep", "id")).alias("rep")), "text-copies")
     own = signed.join(members.filter("id = rep").select("id"), "id", "left_semi").dropDuplicates(["id"])
-    own = materialize(own.select("id", "keys", "marks"), "text-signatures")
+    own = materialize(own.select("id", "keys", "marks", "size"), "text-signatures")
 
-    bands_ = own.select("id", F.explode("keys").alias("key"))
+    shared = materialize(shared_bands(own), "shared-bands")
     # Repeated windows, if they count, are left to the exact check.
-    pairs = candidate_pairs(bands_) if weighted else likely_pairs(candidate_pairs(bands_), own, similarity)
+    pairs = candidate_pairs(shared) if weighted else likely_pairs(candidate_pairs(shared), own, similarity)
     groups = materialize(connected_groups(similar_pairs(materialize(pairs, "near-pairs"), texts, similarity)), "near-groups")
-    mixed = materialize(mixed_bands(bands_, groups), "mixed-bands")
-    sets = shingle_sets(texts, mixed.select("id").distinct())
-    found = materialize(missed_links(mixed, sets, similarity), "near-links")
+    blocks = band_blocks(materialize(mixed_bands(shared, groups), "mixed-bands"), own)
+    if not weighted:
+        blocks = likely_members(blocks, own, similarity)
+    blocks = materialize(blocks, "compared-blocks")
+    sets = shingle_sets(texts, blocks.select("id").distinct())
+    found = materialize(missed_links(blocks, sets, similarity), "near-links")
     groups = materialize(merged_groups(groups, found), "near-groups")
-    out = members.join(groups.withColumnRenamed("id", "rep"), "rep", "left").select("id", F.coalesce("group", "rep").alias("class_id"))
-    out = materialize(out, "text-classes")
-    sizes = out.groupBy("class_id").agg(F.count("*").alias("class_size"))
-    return out.join(sizes, "class_id").select(F.col("id").alias(id_col), "class_id", "class_size")
+    return members.join(groups.withColumnRenamed("id", "rep"), "rep", "left").select("id", F.coalesce("group", "rep").alias("class_id"))
