@@ -93,6 +93,7 @@ def test_contents_of_written_tables(spark, tmp_path):
              {"name": "users", "num_rows": 1, "columns": [{"name": "maybe", "kind": "sequence", "null_fraction": 0.5}, {**KEY, "start": 7}]},
              {"name": "keyless", "num_rows": 1, "columns": [{"name": "id", "kind": "sequence", "null_fraction": 1}, KEY | {"name": "n", "null_fraction": 0.0001}]}]
     specs += [{"name": f"sales {f}+%", "file_format": f, "num_rows": 2, "columns": columns} for f in ("csv", "json", "parquet", "orc", "xml")]
+    specs += [specs[-1] | {"name": f"{n} in CR LF", "line_ending": "windows"} for n in "abc"]
     rows = [(i, f"/specs/{i}.json", 0, dt.datetime(2026, 1, 1), json.dumps(s)) for i, s in enumerate(specs)]
     spark.createDataFrame(rows, "file_id long, path string, size_bytes long, modified_at timestamp, body string").write.parquet(str(tmp_path / "spec_files.parquet"))
     spark.createDataFrame([("word", 1, "x")], "list_name string, position int, word string").write.parquet(str(tmp_path / "wordbank.parquet"))
@@ -100,7 +101,7 @@ def test_contents_of_written_tables(spark, tmp_path):
     for r in generated_table_contents(spark, str(tmp_path)).collect():
         found.setdefault(r["spec_path"], []).append(r["record"])
     sale = ["7", None, "1.500", None, "2024-03-31T02:30:00", "", "true"]
-    expected = {f"/specs/{i}.json": [sale, sale] for i in range(3, 8)}
+    expected = {f"/specs/{i}.json": [sale, sale] for i in range(3, 11)}
     assert {k: v for k, v in found.items() if k in expected} == expected
     assert set(found) == {*expected, "/specs/1.json", "/specs/2.json"} and found["/specs/2.json"] == [[None, "1"]]
 

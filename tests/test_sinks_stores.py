@@ -1,9 +1,11 @@
+import glob
 import os
 import tempfile
+from xml.etree import ElementTree
 
 from pyspark.sql import functions as F
 
-from tablesmith.sinks.files import count_terminators, round_trip, write_table
+from tablesmith.sinks.files import count_terminators, read_table_back, round_trip, write_table, writer
 from tablesmith.sinks.stores import AppendOnlyTable, VersionedTable
 
 AWKWARD = [(0, "  padded  "), (1, 'say "hi", ok'), (2, None), (3, ""), (4, "first\nsecond")]
@@ -29,6 +31,42 @@ def test_line_endings(spark):
     assert w["bare_lf"] == 0 and w["crlf"] >= 21
 
 
+def xml_records(file: str) -> list[str]:
+    with open(file, "rb") as f:
+        data = f.read()
+    assert data.startswith(b"<dataset>\r\n") and data.endswith(b"\r\n</dataset>\r\n")
+    return [r.findtext("id") for r in ElementTree.fromstring(data)]
+
+
+def test_xml_with_windows_line_endings(spark, tmp_path):
+    df = spark.createDataFrame([(i, v and f"{v} <&>") for i, v in AWKWARD if v != ""], "i int, `a.b` string").withColumnRenamed("a.b", "v")
+    back = round_trip(df.repartition(3), str(tmp_path / "values"), "xml", "windows")
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
+    # Only the line break within a value is a bare LF.
+    counts = count_terminators(spark, str(tmp_path / "values")).first()
+    assert counts["bare_lf"] == 1 and counts["crlf"] >= df.count() + 2
+
+    none = df.filter("i < 0")
+    write_table(none, str(tmp_path / "none"), "xml", "windows")
+    assert [xml_records(f) for f in glob.glob(str(tmp_path / "none" / "part-*"))] == [[]]
+    assert read_table_back(spark, str(tmp_path / "none"), "xml", df.schema).count() == 0
+
+
+def test_xml_files_of_many_folders_are_whole(spark, tmp_path):
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name)
+    df = spark.range(900).selectExpr("id", "id % 30 AS number").repartition(2)
+    try:
+        for files in (0, 4, 100):
+            spark.conf.set(name, str(files))
+            writer(df, "xml", "windows", folder="number").save(str(tmp_path / str(files)))
+            for number in range(30):
+                found = [xml_records(f) for f in glob.glob(str(tmp_path / str(files) / f"number={number}" / "part-*"))]
+                assert sorted(int(i) for ids in found for i in ids) == list(range(number, 900, 30))
+    finally:
+        spark.conf.set(name, before)
+
+
 def test_append_only_is_idempotent(spark):
     root = tempfile.mkdtemp(prefix="ap-")
     t = AppendOnlyTable(spark, os.path.join(root, "t"), ["k"])
