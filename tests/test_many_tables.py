@@ -13,6 +13,8 @@ from tablesmith.jobs.generation import generate_from_path, generated_table_conte
 from tablesmith.operators import dictionary as D
 from tablesmith.operators.generate import WordBank, generate_columns, generate_table, parent_key
 from tablesmith.plans import write_tables
+from tablesmith.plans.read_tables import _folder_and_file
+from tablesmith.plans.write_tables import task_count
 
 KEY = {"name": "id", "kind": "sequence"}
 MANIFEST = ["name", "status", "rows_written"]
@@ -175,3 +177,17 @@ def test_spec_files_from_a_dictionary_can_be_run(spark, tmp_path):
     [folder] = (tmp_path / "specs").iterdir()
     manifest = generate_from_path(spark, str(folder), str(tmp_path / "out"), run_id="r").collect()
     assert {(r["name"], r["status"], r["rows_written"]) for r in manifest} == {("users", "succeeded", 100), ("_notes", "succeeded", 100)}
+
+
+def test_many_small_tables_are_spread_over_tasks():
+    assert task_count(tables=10_000, rows=100_000) == 200
+    assert task_count(tables=1, rows=5_000_000) == 5
+    assert task_count(tables=1, rows=0) == 1
+
+
+def test_long_paths_are_cut_to_folder_and_file_quickly(spark):
+    path = "/".join(["a" * 60] * 60) + "/run/table.csv"
+    cut = spark.range(1).select(_folder_and_file(F.lit(path)), _folder_and_file(F.lit(path + "/"))).first()
+    assert tuple(cut) == ("run/table.csv",) * 2
+    plan = spark.range(1).select(_folder_and_file(F.col("id").cast("string")))._jdf.queryExecution().toString()
+    assert "regexp" not in plan  # searching for the end of a path from each of its characters takes the square of its length
