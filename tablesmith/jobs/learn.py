@@ -11,7 +11,7 @@ from tablesmith.operators import dictionary as D
 from tablesmith.operators import learn as L
 from tablesmith.operators import runlogs as R
 from tablesmith.operators.infer import infer_spec
-from tablesmith.session import read_table
+from tablesmith.session import intermediate_tables, materialize, read_table
 from tablesmith.sources import specs as S
 from tablesmith.sources.logs import parse_log_lines
 
@@ -44,9 +44,13 @@ def kind_classifier_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _durations(spark, base_dir) -> DataFrame:
-    d = R.request_durations(parse_log_lines(read_table(spark, base_dir, "run_log_lines")))
-    d = d.filter(F.col("requested").isNotNull() & (F.col("seconds") > 0))
-    return d.withColumn("held_out", L.held_out(F.concat_ws("|", "host", "log_path", F.col("line_no").cast("string")), "f"))
+    """The requests to learn from, stored: fitting reads them several times,
+    and the log lines should be parsed only once."""
+    with intermediate_tables(spark):
+        parsed = materialize(parse_log_lines(read_table(spark, base_dir, "run_log_lines")), "log-entries")
+        d = R.request_durations(parsed).filter(F.col("requested").isNotNull() & (F.col("seconds") > 0))
+        d = d.withColumn("held_out", L.held_out(F.concat_ws("|", "host", "log_path", F.col("line_no").cast("string")), "f"))
+        return materialize(d, "request-durations", keep=True)
 
 
 def duration_model(spark: SparkSession, base_dir: str) -> DataFrame:
