@@ -13,3 +13,4 @@ def test_durations_are_stored_before_they_are_learned_from(spark, tmp_path):
     assert durations.count() == 199
     plan = durations._jdf.queryExecution().toString()
     assert "regexp" not in plan.lower() and "Aggregate" not in plan
+    assert learn.duration_model(spark, str(tmp_path)).filter("predicted_seconds > 0").count() == durations.filter("held_out").count() > 0
