@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablesmith.operators.runlogs import is_failed, is_saved
+from tablesmith.session import intermediate_tables, materialize
 from tablesmith.sinks.stores import AppendOnlyTable, VersionedTable
 from tablesmith.sources.logs import LINE_KEY, parse_entries, path_segment
 
@@ -67,7 +68,12 @@ def failure_windows(spark: SparkSession, lines_stream: DataFrame, root: str, del
     w_us = window_seconds * 1_000_000
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        p = parse_entries(batch).filter(F.col("logged_at").isNotNull()).select(
+        with intermediate_tables(spark):
+            # Stored, since several steps need the entries and parsing takes longest.
+            count(materialize(parse_entries(batch), "log-entries"), batch_id)
+
+    def count(entries: DataFrame, batch_id: int) -> None:
+        p = entries.filter(F.col("logged_at").isNotNull()).select(
             *LINE_KEY, "run_id", "logged_at", "ingested_at", "message")
         prev = high.current()
         prev_max = prev.first()["max_logged"] if prev is not None else None
