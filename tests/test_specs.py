@@ -1,6 +1,7 @@
 from pyspark.sql import functions as F
 
 from tablesmith.functions.jsontext import canonical_json_text
+from tablesmith.jobs.specs import SpecSet
 from tablesmith.operators.validate import spec_column_validation, spec_issues
 from tablesmith.sources.specs import resolve_spec_defaults, spec_columns_flat, spec_file_pickup
 
@@ -82,3 +83,9 @@ def test_column_and_file_issues(spark):
     flat = spec_columns_flat(resolved).filter(F.col("spec_path") == "/d/main.json")
     assert flat.count() == 8
     assert flat.filter(F.col("position") == 3).first()["n_params"] == 2
+
+
+def test_specs_of_one_file_are_parsed_by_several_tasks(spark):
+    stored = files(spark, [(f"/d/{i}.json", "{}") for i in range(100)]).coalesce(1)
+    tasks = SpecSet(stored).resolved.select(F.input_file_name()).distinct().count()
+    assert tasks == spark.sparkContext.defaultParallelism
