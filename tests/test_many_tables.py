@@ -14,7 +14,7 @@ from tablesmith.operators import dictionary as D
 from tablesmith.operators.generate import WordBank, generate_columns, generate_table, parent_key
 from tablesmith.plans import write_tables
 from tablesmith.plans.read_tables import _folder_and_file
-from tablesmith.plans.write_tables import task_count
+from tablesmith.plans.write_tables import PLANNED_SQL, task_count
 
 KEY = {"name": "id", "kind": "sequence"}
 MANIFEST = ["name", "status", "rows_written"]
@@ -191,3 +191,17 @@ def test_long_paths_are_cut_to_folder_and_file_quickly(spark):
     assert tuple(cut) == ("run/table.csv",) * 2
     plan = spark.range(1).select(_folder_and_file(F.col("id").cast("string")))._jdf.queryExecution().toString()
     assert "regexp" not in plan  # searching for the end of a path from each of its characters takes the square of its length
+
+
+def test_each_table_is_planned_once(spark, tmp_path, monkeypatch):
+    planned, plan_tables = spark.sparkContext.accumulator(0), write_tables.plan_tables
+
+    def count(batches):
+        for batch in batches:
+            planned.add(batch.num_rows)
+            yield batch
+
+    monkeypatch.setattr(write_tables, "plan_tables", lambda *a: plan_tables(*a).mapInArrow(count, PLANNED_SQL))
+    write_specs(tmp_path / "specs", [{"name": f"t{i}", "num_rows": 1, "columns": [KEY]} for i in range(9)])
+    manifest = generate_from_path(spark, str(tmp_path / "specs"), str(tmp_path / "out"))
+    assert manifest.filter("status = 'succeeded'").count() == planned.value == 9
