@@ -44,13 +44,15 @@ def kind_classifier_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _durations(spark, base_dir) -> DataFrame:
-    """The requests to learn from, stored: fitting reads them several times,
-    and the log lines should be parsed only once."""
+    """The requests to learn from. They are stored, as the entries are before:
+    fitting reads them several times, and conditions on them would otherwise
+    search each line over and over."""
     with intermediate_tables(spark):
-        parsed = materialize(parse_log_lines(read_table(spark, base_dir, "run_log_lines")), "log-entries")
-        d = R.request_durations(parsed).filter(F.col("requested").isNotNull() & (F.col("seconds") > 0))
-        d = d.withColumn("held_out", L.held_out(F.concat_ws("|", "host", "log_path", F.col("line_no").cast("string")), "f"))
-        return materialize(d, "request-durations", keep=True)
+        lines = R.answered_lines(read_table(spark, base_dir, "run_log_lines"))
+        parsed = materialize(parse_log_lines(lines), "log-entries")
+        requests = materialize(R.request_durations(parsed), "request-durations", keep=True)
+    d = requests.filter(F.col("requested").isNotNull() & (F.col("seconds") > 0))
+    return d.withColumn("held_out", L.held_out(F.concat_ws("|", "host", "log_path", F.col("line_no").cast("string")), "f"))
 
 
 def duration_model(spark: SparkSession, base_dir: str) -> DataFrame:
