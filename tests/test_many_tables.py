@@ -205,3 +205,12 @@ def test_each_table_is_planned_once(spark, tmp_path, monkeypatch):
     write_specs(tmp_path / "specs", [{"name": f"t{i}", "num_rows": 1, "columns": [KEY]} for i in range(9)])
     manifest = generate_from_path(spark, str(tmp_path / "specs"), str(tmp_path / "out"))
     assert manifest.filter("status = 'succeeded'").count() == planned.value == 9
+
+
+def test_small_text_tables_are_single_files(spark, tmp_path):
+    specs = [{"name": f"t{i}", "num_rows": i, "file_format": f, "columns": [KEY]} for f in ("csv", "json") for i in range(3)]
+    write_specs(tmp_path / "specs", specs)
+    generate_from_path(spark, str(tmp_path / "specs"), f"file://{tmp_path}/out", run_id="r")
+    # Checksum files would take longer to make than these tables.
+    assert {p.name: os.listdir(p) for p in (tmp_path / "out/r").iterdir()} == {
+        f"{s['name']}.{s['file_format']}": [f"part-00000.{s['file_format']}"] for s in specs}

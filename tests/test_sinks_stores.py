@@ -3,9 +3,12 @@ import os
 import tempfile
 from xml.etree import ElementTree
 
+import pytest
 from pyspark.sql import functions as F
 
-from tablesmith.sinks.files import count_terminators, read_table_back, round_trip, write_table, writer
+from tablesmith.sinks.files import (LINE_SEPARATORS, count_terminators, read_table_back, round_trip, text_header, text_line,
+                                    write_table, writer)
+from tablesmith.sinks.local import _move, stage_text
 from tablesmith.sinks.stores import AppendOnlyTable, VersionedTable
 
 AWKWARD = [(0, "  padded  "), (1, 'say "hi", ok'), (2, None), (3, ""), (4, "first\nsecond")]
@@ -94,3 +97,32 @@ def test_half_written_versions_do_not_count(spark, tmp_path):
     (tmp_path / "v00003").rename(tmp_path / "v100000")
     table.commit(spark.range(7))
     assert table.versions() == [1, 100000, 100001] and table.current().count() == 7
+
+
+@pytest.mark.parametrize("file_format", ["csv", "json"])
+@pytest.mark.parametrize("ending", ["unix", "windows"])
+def test_staged_tables_hold_what_the_writer_writes(spark, tmp_path, file_format, ending):
+    # Made-up values that need quotes, and a name that does.
+    rows = [(None, None), ("", 1), (' a "b", c ', None), ("two\nlines", 2), ("#x", 3), ("é", None), ("\\", 4)]
+    df = spark.createDataFrame(rows, "`a \"name\", quoted` string, `n` int").coalesce(1)
+    for i, table in enumerate([df, df.select(df.columns[0]), df.limit(0)]):
+        writer(table, file_format, ending).save(str(tmp_path / f"spark{i}"))
+        [expected] = (tmp_path / f"spark{i}").glob("part-*")
+        lines = table.select(F.lit(7).alias("number"), text_line(table.columns, file_format, ending).alias("line"))
+        lines = lines.union(spark.range(1).select(F.lit(7), F.lit(None).cast("string"))).coalesce(1)
+        header = text_header(spark, table.columns, file_format, ending)
+        [row] = stage_text(lines, str(tmp_path / f"tasks{i}"), "part-00000", LINE_SEPARATORS[ending], header).collect()
+        with open(f"{row['staged']}/part-00000", "rb") as f:
+            assert f.read() == expected.read_bytes()
+
+
+def test_a_repeated_move_changes_nothing(tmp_path):
+    for part in "ab":
+        (tmp_path / part).mkdir()
+        (tmp_path / part / "part-00000.csv").write_text(part)
+    for _ in range(2):
+        _move([str(tmp_path / "a"), str(tmp_path / "b")], str(tmp_path / "out/t.csv"), "fail", "old")
+        assert sorted(p.read_text() for p in (tmp_path / "out/t.csv").iterdir()) == ["a", "b"]
+    (tmp_path / "a").mkdir()
+    with pytest.raises(FileExistsError):
+        _move([str(tmp_path / "a")], str(tmp_path / "out/t.csv"), "fail", "old")
